@@ -206,3 +206,32 @@ UV_TOP_MOVIES_SQL = f"""WITH {_uv_cte(UV_ROUNDS)}, scored AS (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, movie_id) AS rank FROM scored
 )
 SELECT user_id, CAST(rank AS INTEGER) AS rank, movie_id, prediction FROM ranked WHERE rank <= {TOP_MOVIES}"""
+
+
+HOLDOUT_CUTOFF = "2026-11-10 00:00:00"
+
+
+def rating_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(n_test, baseline_rmse, model_rmse) on later, unseen user-movie pairs."""
+    from sparkmine.operators.holdout import biased_factor_predictions, holdout_split, movie_mean_predictions, rmse
+
+    ratings = table(spark, data_dir, "ratings")
+    train, test = holdout_split(ratings, HOLDOUT_CUTOFF)
+    base = rmse(movie_mean_predictions(train, test)).select(F.col("n").alias("n_test"), F.col("rmse").alias("baseline_rmse"))
+    model = rmse(biased_factor_predictions(train, test)).select(F.col("rmse").alias("model_rmse"))
+    return base.crossJoin(model).select(F.col("n_test").cast("bigint"), "baseline_rmse", "model_rmse")
+
+
+# Reference SQL (DuckDB) for the split and the baseline; the model's error is only bounded.
+RATING_HOLDOUT_BASELINE_SQL = """WITH v AS (
+  SELECT * FROM ratings WHERE rating IS NOT NULL AND rating <> 0
+), train AS (
+  SELECT user_id, movie_id, max(rating) AS value FROM v WHERE rated_at < TIMESTAMP '2026-11-10 00:00:00' GROUP BY ALL
+), later AS (
+  SELECT user_id, movie_id, max(rating) AS value FROM v WHERE rated_at >= TIMESTAMP '2026-11-10 00:00:00' GROUP BY ALL
+), test AS (
+  SELECT l.* FROM later l
+  WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.user_id = l.user_id AND t.movie_id = l.movie_id)
+    AND l.user_id IN (SELECT user_id FROM train) AND l.movie_id IN (SELECT movie_id FROM train)
+), means AS (SELECT movie_id, avg(value) AS m FROM train GROUP BY movie_id)
+SELECT count(*) AS n_test, sqrt(avg(power(value - m, 2))) AS baseline_rmse FROM test JOIN means USING (movie_id)"""
