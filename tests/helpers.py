@@ -65,3 +65,12 @@ def assert_matches_sql(df, data_dir, sql, rel=1e-9, abs_=1e-9, ordered=False):
     want = rows_of_sql(con, sql)
     got = rows_of_spark(df)
     assert_same_rows(got, want, rel, abs_, ordered)
+
+
+def read_parts(folder: str) -> list[str]:
+    """Lines of a text output folder, part files in name order."""
+    out = []
+    for path in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        with open(path) as f:
+            out += f.read().splitlines()
+    return out
