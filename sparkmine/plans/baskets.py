@@ -101,9 +101,22 @@ def pcy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pcy(spark, data_dir).itemsets()
 
 
+def load_baskets(spark: SparkSession, path: str) -> DataFrame:
+    """Baskets from a parquet table (basket_id, items) or a text file of comma-separated items."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("basket_id", "items")
+    from sparkmine.sources.text import read_baskets
+
+    return read_baskets(spark, path)
+
+
 def run_pcy(spark: SparkSession, baskets_path: str, a: int, b: int, n_buckets: int, ratio: float, out_dir: str) -> DataFrame:
-    """Command-line PCY job: itemset file, pruned-pair file, printed bucket rate."""
-    sets = item_sets(spark.read.parquet(baskets_path))
+    """Command-line PCY job: itemset file, pruned-pair file, printed bucket rate.
+
+    ``ratio`` is the support as a share of baskets; a count is frequent when it
+    reaches ratio * N.
+    """
+    sets = item_sets(load_baskets(spark, baskets_path))
     pcy = PCY(sets, a, b, n_buckets, ratio)
     itemsets = pcy.itemsets()
     write_itemsets(itemsets, f"{out_dir}/frequent_itemsets")
@@ -156,7 +169,7 @@ def son_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_son(spark: SparkSession, baskets_path: str, ratio: float, out_file: str, chunks: int = SON_CHUNKS) -> DataFrame:
     """Command-line SON job: baskets in, itemset text file out."""
-    sets = materialize(item_sets(spark.read.parquet(baskets_path), keep=("basket_id",)))
+    sets = materialize(item_sets(load_baskets(spark, baskets_path), keep=("basket_id",)))
     result = son(sets, ratio, chunks)
     write_itemsets(result, out_file)
     return result
