@@ -26,22 +26,26 @@ def pair_structs(items: Column) -> Column:
 
 
 def k_subsets(items: Column, k: int) -> Column:
-    """``array<array>`` of all k-subsets of a sorted array, in lexicographic order."""
+    """``array<array>`` of all k-subsets of a sorted array, in lexicographic order.
+
+    Nested ``transform`` over suffixes builds each subset once at the innermost
+    level; ``flatten`` then removes the nesting.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
     n = F.greatest(F.size(items), F.lit(1))
-    level = F.transform(items, lambda x, p: F.struct(F.array(x).alias("s"), p.alias("last")))
-    for _ in range(k - 1):
-        level = F.flatten(
-            F.transform(
-                level,
-                lambda c: F.transform(
-                    F.slice(items, c["last"] + 2, n),
-                    lambda y, q: F.struct(F.concat(c["s"], F.array(y)).alias("s"), (c["last"] + 1 + q).alias("last")),
-                ),
-            )
+
+    def level(start: Column, chosen: list[Column]) -> Column:
+        depth = len(chosen)
+        return F.transform(
+            F.slice(items, start, n),
+            lambda y, j: F.array(*chosen, y) if depth + 1 == k else level(start + j + 1, [*chosen, y]),
         )
-    return F.transform(level, lambda c: c["s"])
+
+    out = level(F.lit(1), [])
+    for _ in range(k - 1):
+        out = F.flatten(out)
+    return out
 
 
 def largest_enumerable(k: int, limit: int) -> int:

@@ -78,14 +78,14 @@ def _maybe_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_FACTORS_LIMIT else df
 
 
-def _gram_sums(v: Column, rank: int, weight: Column | None = None) -> list[Column]:
-    out = []
-    for s in range(rank):
-        for k in range(s, rank):
-            out.append(F.sum(F.get(v, s) * F.get(v, k)).alias(f"_g{s}_{k}"))
+def _gram_sums(v: str, rank: int, weight: str | None = None) -> list[Column]:
+    """Aggregates sum v[s] v[k] (s <= k) and, with a weight column, sum weight v[s].
+
+    Written as SQL text so building them costs one call each.
+    """
+    out = [F.expr(f"sum({v}[{s}] * {v}[{k}]) AS _g{s}_{k}") for s in range(rank) for k in range(s, rank)]
     if weight is not None:
-        for s in range(rank):
-            out.append(F.sum(weight * F.get(v, s)).alias(f"_b{s}"))
+        out += [F.expr(f"sum({weight} * {v}[{s}]) AS _b{s}") for s in range(rank)]
     return out
 
 
@@ -103,7 +103,7 @@ def sweep(cells: DataFrame, key: str, other: str, fixed: DataFrame, current: Dat
     """
     v = fixed.select(F.col("id").alias(other), F.col("features").alias("_v"))
     joined = cells.join(_maybe_broadcast(v), other)
-    stats = joined.groupBy(key).agg(*_gram_sums(F.col("_v"), rank, F.col("value")))
+    stats = joined.groupBy(key).agg(*_gram_sums("_v", rank, "value"))
     cur = current.select(F.col("id").alias(key), F.col("features").alias("_old"))
     df = stats.join(cur, key, "left").withColumn(
         "_old", F.coalesce("_old", F.array(*[F.lit(1.0) for _ in range(rank)]))
@@ -171,7 +171,7 @@ def uv_decompose(cells: DataFrame, row_key: str, col_key: str, rank: int, rounds
 
 
 def _gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
-    row = factors.agg(*_gram_sums(F.col("features"), rank)).first()
+    row = factors.agg(*_gram_sums("features", rank)).first()
     g = np.zeros((rank, rank))
     for s in range(rank):
         for k in range(s, rank):
@@ -179,31 +179,64 @@ def _gram_matrix(factors: DataFrame, rank: int) -> np.ndarray:
     return g
 
 
-def ridge_update(cells: DataFrame, key: str, other: str, keys: DataFrame, fixed: DataFrame, rank: int, reg: float) -> DataFrame:
+def _inverse_row(spark, inv: np.ndarray) -> DataFrame:
+    """The f x f matrix as one broadcast row of columns ``_a{s}_{k}``.
+
+    Passing coefficients as data keeps the generated code identical from one
+    update to the next, so it is compiled once.
+    """
+    f = inv.shape[0]
+    names = [f"_a{s}_{k} double" for s in range(f) for k in range(f)]
+    return F.broadcast(spark.createDataFrame([tuple(float(v) for v in inv.ravel())], ", ".join(names)))
+
+
+def ridge_update(
+    cells: DataFrame,
+    key: str,
+    other: str,
+    keys: DataFrame,
+    fixed: DataFrame,
+    rank: int,
+    reg: float,
+    n_fixed: int | None = None,
+    gram: np.ndarray | None = None,
+    broadcast_fixed: bool | None = None,
+) -> DataFrame:
     """x = (Y^T Y + reg * n_Y * I)^-1 Y^T r for every ``key`` in ``keys``.
 
     Y holds all n_Y fixed vectors; an absent cell counts as 0, so Y^T r sums
     over present cells only. The f x f system is inverted once on the driver.
+    Callers that already know n_Y, Y^T Y or whether Y may be broadcast pass
+    them in to save a pass over the data.
     """
-    n_fixed = fixed.count()
-    a = _gram_matrix(fixed, rank) + reg * n_fixed * np.eye(rank)
-    inv = np.linalg.inv(a)
-    y = fixed.select(F.col("id").alias(other), F.col("features").alias("_y"))
-    proj = cells.join(_maybe_broadcast(y), other).groupBy(key).agg(
-        *[F.sum(F.col("value") * F.get(F.col("_y"), s)).alias(f"_b{s}") for s in range(rank)]
+    if n_fixed is None:
+        n_fixed = fixed.count()
+    if gram is None:
+        gram = _gram_matrix(fixed, rank)
+    if broadcast_fixed is None:
+        broadcast_fixed = n_fixed <= BROADCAST_FACTORS_LIMIT
+    inv = np.linalg.inv(gram + reg * n_fixed * np.eye(rank))
+    y = fixed.selectExpr(f"id AS {other}", "features AS _y")
+    y = F.broadcast(y) if broadcast_fixed else y
+    proj = cells.join(y, other).groupBy(key).agg(*[F.expr(f"sum(value * _y[{s}]) AS _b{s}") for s in range(rank)])
+    all_keys = keys.select(key).join(proj, key, "left").crossJoin(_inverse_row(cells.sparkSession, inv))
+    feats = ", ".join(
+        " + ".join(f"_a{s}_{k} * coalesce(_b{k}, 0.0)" for k in range(rank)) for s in range(rank)
     )
-    all_keys = keys.select(F.col(key)).join(proj, key, "left")
-    feats = []
-    for s in range(rank):
-        acc = None
-        for k in range(rank):
-            term = F.lit(float(inv[s, k])) * F.coalesce(F.col(f"_b{k}"), F.lit(0.0))
-            acc = term if acc is None else acc + term
-        feats.append(acc)
-    return all_keys.select(F.col(key).alias("id"), F.array(*feats).alias("features"))
+    return all_keys.selectExpr(f"{key} AS id", f"array({feats}) AS features")
 
 
-def rmse_dense(cells: DataFrame, row_key: str, col_key: str, rows: DataFrame, cols: DataFrame, rank: int) -> float:
+def rmse_dense(
+    cells: DataFrame,
+    row_key: str,
+    col_key: str,
+    rows: DataFrame,
+    cols: DataFrame,
+    rank: int,
+    gx: np.ndarray | None = None,
+    gy: np.ndarray | None = None,
+    n_cells: int | None = None,
+) -> float:
     """RMSE over all n_R x n_C cells, absent cells counting as 0, without a cross join.
 
     sum (r - x.y)^2 = sum r^2 - 2 sum r x.y + trace(X^T X Y^T Y), the first two
@@ -214,8 +247,9 @@ def rmse_dense(cells: DataFrame, row_key: str, col_key: str, rows: DataFrame, co
         F.sum(F.col("value") * F.col("value")).alias("rr"),
         F.sum(F.col("value") * F.col("prediction")).alias("rp"),
     ).first()
-    gx, gy = _gram_matrix(rows, rank), _gram_matrix(cols, rank)
-    n = rows.count() * cols.count()
+    gx = _gram_matrix(rows, rank) if gx is None else gx
+    gy = _gram_matrix(cols, rank) if gy is None else gy
+    n = rows.count() * cols.count() if n_cells is None else n_cells
     total = (sums["rr"] or 0.0) - 2.0 * (sums["rp"] or 0.0) + float(np.sum(gx * gy))
     return float(np.sqrt(max(total, 0.0) / n))
 
@@ -232,18 +266,24 @@ def als(
     """Ridge ALS on a dense matrix whose absent cells are 0.
 
     Each round updates every row given the columns, then every column given
-    the new rows, and records the dense RMSE.
+    the new rows, and records the dense RMSE. Per round the driver receives
+    two f x f Gram matrices and two sums.
     """
     cells = partition_cells(cells, row_key)
     row_ids = materialize(cells.select(row_key).distinct())
     col_ids = materialize(cells.select(col_key).distinct())
+    n_rows, n_cols = row_ids.count(), col_ids.count()
+    bc_rows, bc_cols = n_rows <= BROADCAST_FACTORS_LIMIT, n_cols <= BROADCAST_FACTORS_LIMIT
     y = materialize(init_cols)
+    gy = _gram_matrix(y, rank)
     x = None
     trace = []
     for _ in range(rounds):
-        x = materialize(ridge_update(cells, row_key, col_key, row_ids, y, rank, reg))
-        y = materialize(ridge_update(cells, col_key, row_key, col_ids, x, rank, reg))
-        trace.append(rmse_dense(cells, row_key, col_key, x, y, rank))
+        x = materialize(ridge_update(cells, row_key, col_key, row_ids, y, rank, reg, n_cols, gy, bc_cols))
+        gx = _gram_matrix(x, rank)
+        y = materialize(ridge_update(cells, col_key, row_key, col_ids, x, rank, reg, n_rows, gx, bc_rows))
+        gy = _gram_matrix(y, rank)
+        trace.append(rmse_dense(cells, row_key, col_key, x, y, rank, gx, gy, n_rows * n_cols))
     return Factorization(x, y, trace)
 
 

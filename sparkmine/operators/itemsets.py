@@ -81,13 +81,16 @@ def item_occurrences(baskets: DataFrame, items: str = "items") -> DataFrame:
     )
 
 
-def _restrict(sets: DataFrame, allowed: DataFrame) -> DataFrame:
+def _restrict(sets: DataFrame, allowed: DataFrame, n_items: int | None = None) -> DataFrame:
     """Keep in each basket only items listed in ``allowed`` (column ``item``).
 
     The allowed items travel as one broadcast array row when their number is
-    bounded; otherwise baskets are exploded, semi-joined and regrouped.
+    bounded; otherwise baskets are exploded, semi-joined and regrouped. When
+    most of the ``n_items`` known items are allowed, baskets are left whole.
     """
     n_allowed = allowed.count()
+    if n_items is not None and n_allowed * 2 > n_items:
+        return sets
     if n_allowed <= BROADCAST_ITEMS_LIMIT:
         row = allowed.agg(F.collect_set("item").alias("_allowed"))
         joined = sets.crossJoin(F.broadcast(row))
@@ -125,7 +128,10 @@ def count_candidates(
     keys = [group] if group else []
     cand = candidates.select(*keys, "items").distinct()
     cand_items = cand.select(F.explode("items").alias("item")).distinct()
-    narrowed = _restrict(sets, cand_items).where(F.size("items") >= k)
+    if supports is None:
+        supports = item_support(sets, group)
+    n_items = supports.select("item").distinct().count()
+    narrowed = _restrict(sets, cand_items, n_items).where(F.size("items") >= k)
     max_n = largest_enumerable(k, SUBSETS_PER_BASKET)
 
     enumerable = narrowed.where(F.size("items") <= max_n)
@@ -137,8 +143,6 @@ def count_candidates(
     )
 
     wide = narrowed.where(F.size("items") > max_n).withColumnRenamed("items", "_basket")
-    if supports is None:
-        supports = item_support(sets, group)
     rarest = (
         cand.select(*keys, "items", F.explode("items").alias("item"))
         .join(supports, [*keys, "item"], "left")
