@@ -307,10 +307,6 @@ def bucket_bitmap(counts: DataFrame, min_count: Column) -> DataFrame:
     return counts.select("bucket", "n", (F.col("n") >= min_count).alias("frequent"))
 
 
-def _with_min_count(df: DataFrame, n_baskets: DataFrame, ratio) -> DataFrame:
-    return df.crossJoin(F.broadcast(n_baskets.select(ceil_min_count(F.col("n"), ratio).alias("min_count"))))
-
-
 class PCY:
     """The PCY passes over one basket table with fixed hash parameters.
 

@@ -175,7 +175,7 @@ def run_son(spark: SparkSession, baskets_path: str, ratio: float, out_file: str,
     return result
 
 
-# Reference SQL (DuckDB) for the basket reports, over the table baskets.
+# DuckDB SQL stating the result of the basket reports, over the table baskets. The tests compare each report with it.
 BASKET_SETS_CTE = """
 sets AS (
   SELECT basket_id, store_id,

@@ -90,7 +90,7 @@ def run_hits(spark: SparkSession, edges_path: str, iterations: int, out_dir: str
     return scores_by_kind(hubs, auths)
 
 
-# Reference SQL (DuckDB) for the link reports, over the table links.
+# DuckDB SQL stating the result of the link reports, over the table links. The tests compare each report with it.
 LINK_EDGES_CTE = """e AS (SELECT DISTINCT src, dst FROM links),
 deg AS (SELECT src, count(*) AS d FROM e GROUP BY src)"""
 

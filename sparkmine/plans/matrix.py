@@ -79,7 +79,7 @@ def _dot_sql() -> str:
     return " + ".join(terms)
 
 
-# Reference SQL (DuckDB), over the table matrix_cells.
+# DuckDB SQL stating the result of the report over the table matrix_cells. The tests compare the report with it.
 DENSE_RMSE_SQL = f"""WITH r AS (SELECT DISTINCT row_id FROM matrix_cells), c AS (SELECT DISTINCT col_id FROM matrix_cells)
 SELECT sqrt(avg(power(coalesce(m.value, 0) - ({_dot_sql()}), 2))) AS rmse
 FROM r CROSS JOIN c LEFT JOIN matrix_cells m ON m.row_id = r.row_id AND m.col_id = c.col_id"""

@@ -102,7 +102,7 @@ def run_cure(
     return result.assignments
 
 
-# Reference SQL (DuckDB), over the table points.
+# DuckDB SQL stating the result of the report over the table points. The tests compare the report with it.
 SAMPLE_PAIR_DISTANCES_SQL = """WITH p AS (
   SELECT DISTINCT point_id, coords FROM points WHERE coords IS NOT NULL AND in_sample
 )

@@ -143,7 +143,7 @@ def run_als_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> Factori
     return fac
 
 
-# Reference SQL (DuckDB) for the rating reports, over the table ratings.
+# DuckDB SQL stating the result of the rating reports, over the table ratings. The tests compare each report with it.
 RATING_CELLS_CTE = """cells AS (
   SELECT user_id, movie_id, max(rating) AS value FROM ratings WHERE rating IS NOT NULL
   GROUP BY user_id, movie_id HAVING max(rating) <> 0
@@ -222,7 +222,7 @@ def rating_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.crossJoin(model).select(F.col("n_test").cast("bigint"), "baseline_rmse", "model_rmse")
 
 
-# Reference SQL (DuckDB) for the split and the baseline; the model's error is only bounded.
+# DuckDB SQL stating the split and the baseline; the model error is only bounded, not fixed.
 RATING_HOLDOUT_BASELINE_SQL = """WITH v AS (
   SELECT * FROM ratings WHERE rating IS NOT NULL AND rating <> 0
 ), train AS (
