@@ -1,6 +1,6 @@
 """Column expressions shared by the operators; all run inside the JVM."""
 
 from sparkmine.functions.text import format_mean, normalize_key
-from sparkmine.functions.vectors import dot, squared_distance, vector_avg_columns
+from sparkmine.functions.vectors import dot, squared_distance
 
-__all__ = ["normalize_key", "format_mean", "dot", "squared_distance", "vector_avg_columns"]
+__all__ = ["normalize_key", "format_mean", "dot", "squared_distance"]

@@ -30,9 +30,3 @@ def squared_distance(a: Column | str, b: Column | str, dim: int) -> Column:
         d = F.get(a, k) - F.get(b, k)
         out = d * d if out is None else out + d * d
     return out
-
-
-def vector_avg_columns(col: Column | str, dim: int) -> list[Column]:
-    """Aggregates giving the coordinate-wise mean, one per dimension."""
-    c = _c(col)
-    return [F.avg(F.get(c, k)).alias(f"_avg{k}") for k in range(dim)]
