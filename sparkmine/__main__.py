@@ -22,7 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--fail-on-bad-lines", action="store_true")
 
     p = sub.add_parser("pcy", help="PCY frequent items and pairs")
-    for a in ("baskets", "a", "b", "n_buckets", "ratio", "out_dir"):
+    for a in ("baskets", "a", "b", "n_buckets", "support", "out_dir"):
         p.add_argument(a)
 
     p = sub.add_parser("son", help="SON frequent itemsets")
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "pcy":
         from sparkmine.plans.baskets import run_pcy
 
-        run_pcy(spark, args.baskets, int(args.a), int(args.b), int(args.n_buckets), float(args.ratio), args.out_dir)
+        run_pcy(spark, args.baskets, int(args.a), int(args.b), int(args.n_buckets), float(args.support), args.out_dir)
     elif args.job == "son":
         from sparkmine.plans.baskets import run_son
 

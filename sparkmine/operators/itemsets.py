@@ -118,6 +118,7 @@ def count_candidates(
     k: int,
     group: str | None = None,
     supports: DataFrame | None = None,
+    n_items: int | None = None,
 ) -> DataFrame:
     """Support of each size-k candidate: (group?, items, support), zeros included.
 
@@ -130,7 +131,8 @@ def count_candidates(
     cand_items = cand.select(F.explode("items").alias("item")).distinct()
     if supports is None:
         supports = item_support(sets, group)
-    n_items = supports.select("item").distinct().count()
+    if n_items is None:
+        n_items = supports.select("item").distinct().count()
     narrowed = _restrict(sets, cand_items, n_items).where(F.size("items") >= k)
     max_n = largest_enumerable(k, SUBSETS_PER_BASKET)
 
@@ -229,6 +231,7 @@ def apriori(
         min_counts = min_counts.select("min_count")
     _check_lattice_size(sets, min_counts, keys)
     supports = materialize(item_support(sets, group))
+    n_items = supports.select("item").distinct().count()
 
     def keep(df: DataFrame) -> DataFrame:
         joined = df.join(F.broadcast(min_counts), keys, "inner") if keys else df.crossJoin(F.broadcast(min_counts))
@@ -247,7 +250,7 @@ def apriori(
         if cand.isEmpty():
             break
         k += 1
-        counted = count_candidates(sets, cand, k, group, supports)
+        counted = count_candidates(sets, cand, k, group, supports, n_items)
         level = materialize(keep(counted))
         levels.append(level.withColumn("size", F.lit(k)))
     out = levels[0]
@@ -310,17 +313,21 @@ def bucket_bitmap(counts: DataFrame, min_count: Column) -> DataFrame:
 class PCY:
     """The PCY passes over one basket table with fixed hash parameters.
 
-    Support thresholds are ``s = ratio * N`` and a count is frequent when it
-    reaches ``s``. Intermediate tables are computed once and reused.
+    The support threshold is ``s = ratio * N``, or an absolute ``min_count``;
+    a count is frequent when it reaches ``s``. Intermediate tables are
+    computed once and reused.
     """
 
-    def __init__(self, sets: DataFrame, a: int, b: int, n_buckets: int, ratio):
+    def __init__(self, sets: DataFrame, a: int, b: int, n_buckets: int, ratio=None, min_count: int | None = None):
         if n_buckets <= 0:
             raise ValueError("n_buckets must be positive")
+        if (ratio is None) == (min_count is None):
+            raise ValueError("give exactly one of ratio and min_count")
         self.sets, self.a, self.b, self.n_buckets, self.ratio = sets, a, b, n_buckets, ratio
-        self.threshold = materialize(
-            basket_count(sets).select("n", ceil_min_count(F.col("n"), ratio).alias("min_count"))
+        threshold = (
+            F.lit(int(min_count)).cast("bigint") if min_count is not None else ceil_min_count(F.col("n"), ratio)
         )
+        self.threshold = materialize(basket_count(sets).select("n", threshold.alias("min_count")))
         self._supports = None
         self._bitmap = None
 
@@ -426,9 +433,10 @@ def son(sets: DataFrame, ratio, chunks: int = 2) -> DataFrame:
     threshold = basket_count(sets).select(floor_min_count(F.col("n"), ratio).alias("min_count"))
     sizes = [r["size"] for r in cand.select("size").distinct().collect()]
     supports = materialize(item_support(sets))
+    n_items = supports.count()
     parts = []
     for k in sorted(sizes):
-        counted = count_candidates(sets, cand.where(F.col("size") == k).select("items"), k, supports=supports)
+        counted = count_candidates(sets, cand.where(F.col("size") == k).select("items"), k, supports=supports, n_items=n_items)
         parts.append(counted.withColumn("size", F.lit(k)))
     if not parts:
         return cand.select("items", "size", F.lit(0).cast("bigint").alias("support")).limit(0)

@@ -110,14 +110,17 @@ def load_baskets(spark: SparkSession, path: str) -> DataFrame:
     return read_baskets(spark, path)
 
 
-def run_pcy(spark: SparkSession, baskets_path: str, a: int, b: int, n_buckets: int, ratio: float, out_dir: str) -> DataFrame:
+def run_pcy(spark: SparkSession, baskets_path: str, a: int, b: int, n_buckets: int, support: float, out_dir: str) -> DataFrame:
     """Command-line PCY job: itemset file, pruned-pair file, printed bucket rate.
 
-    ``ratio`` is the support as a share of baskets; a count is frequent when it
-    reaches ratio * N.
+    A ``support`` of 1 or more is an absolute basket count; below 1 it is a
+    share of baskets, frequent when reaching support * N.
     """
     sets = item_sets(load_baskets(spark, baskets_path))
-    pcy = PCY(sets, a, b, n_buckets, ratio)
+    if support >= 1:
+        pcy = PCY(sets, a, b, n_buckets, min_count=int(support))
+    else:
+        pcy = PCY(sets, a, b, n_buckets, support)
     itemsets = pcy.itemsets()
     write_itemsets(itemsets, f"{out_dir}/frequent_itemsets")
     pruned = pcy.pruned_pairs().select(F.array("i", "j").alias("items"))

@@ -120,3 +120,16 @@ def test_write_itemsets_format(spark, scratch):
     df = df.select(F.sort_array("items").alias("items"))
     write_itemsets(df, os.path.join(scratch, "out"))
     assert read_parts(os.path.join(scratch, "out")) == ["3", "7", "(2,10)", "(1,2,3)"]
+
+
+def test_pcy_job_writes_itemsets_and_pruned_pairs(spark, scratch):
+    from sparkmine.plans.baskets import run_pcy
+
+    path = os.path.join(scratch, "baskets.txt")
+    with open(path, "w") as f:
+        f.write("1,2,3\n1,2\n1,3\n2,3,4\n1,2,4")
+    run_pcy(spark, path, 1, 1, 5, 2, os.path.join(scratch, "out"))
+    assert read_parts(os.path.join(scratch, "out", "frequent_itemsets")) == [
+        "1", "2", "3", "4", "(1,2)", "(1,3)", "(2,3)", "(2,4)"
+    ]
+    assert read_parts(os.path.join(scratch, "out", "pruned_pairs")) == ["(3,4)"]
