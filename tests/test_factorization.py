@@ -125,3 +125,15 @@ def test_holdout_model_beats_baseline(spark, data_root):
     assert row["n_test"] == n_test
     assert row["baseline_rmse"] == pytest.approx(base, rel=1e-9)
     assert row["model_rmse"] <= 0.9 * row["baseline_rmse"]
+
+
+def test_uv_job_reads_csv_and_writes_factors(spark, scratch):
+    from sparkmine.plans.ratings import run_uv
+
+    path = os.path.join(scratch, "ratings.csv")
+    with open(path, "w") as f:
+        f.write("userId,movieId,rating,timestamp\n1,10,4,0\n1,20,2,0\n2,10,5,0\n2,10,3,0\n")
+    fac = run_uv(spark, path, 1, 1, os.path.join(scratch, "out"))
+    assert round(fac.rmse[0], 4) == 0.4951
+    users = {r["id"]: r["features"][0] for r in spark.read.parquet(os.path.join(scratch, "out", "user_factors")).collect()}
+    assert users == pytest.approx({1: 3.0, 2: 5.0})
