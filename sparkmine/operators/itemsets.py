@@ -243,8 +243,7 @@ def apriori(
     levels = [level.withColumn("size", F.lit(1))]
     k = 1
     while max_size is None or k < max_size:
-        if level.isEmpty():
-            break
+        # An empty level yields no candidates, which ends the loop below.
         cand = _next_candidates(level.select(*keys, "items"), k, keys)
         cand = materialize(cand)
         if cand.isEmpty():
