@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from sparkmine.session import materialize
 
-MAX_ROUNDS = 200
+
+def _digest(e: DataFrame) -> tuple:
+    """Count and hash sum of an edge set; equal digests mean that a round changed nothing."""
+    h = F.xxhash64("hi", "lo")
+    return tuple(e.agg(F.count("*"), F.sum(F.shiftright(h, 20)), F.sum(h.bitwiseAND(0xFFFFF))).first())
 
 
 def _as_pairs(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -45,7 +49,8 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst"
+    nodes: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst",
+    max_rounds: int = 200,
 ) -> DataFrame:
     """(node, component): each node with the smallest node id of its component.
 
@@ -53,12 +58,13 @@ def connected_components(
     repeats, both directions and self-loops.
     """
     e = materialize(_as_pairs(edges, src, dst))
-    for _ in range(MAX_ROUNDS):
-        nxt = materialize(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).union(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
+    before = _digest(e)
+    for _ in range(max_rounds):
+        e = materialize(_small_star(_large_star(e)))
+        after = _digest(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     labels = e.groupBy("hi").agg(F.min("lo").alias("component")).select(F.col("hi").alias(node), "component")
