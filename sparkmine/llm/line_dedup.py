@@ -23,35 +23,39 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, content, line, words) of every line with at least ``WIDTH`` words, words as hashes."""
+    """(key, content, line, words) of every line, words as hashes."""
     lines = docs.select(
         F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("line", "said")
     )
-    words = F.split(F.lower(F.trim(F.translate("said", "\t\x0b\x0c\r", "    "))), " +")
-    return lines.select("key", "content", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("words")).where(
-        F.size("words") >= WIDTH
-    )
+    words = F.array_remove(F.split(F.lower("said"), SPACE), "")
+    hashed = F.transform(words, lambda w: F.xxhash64(w))
+    # Exploding a list of one keeps the optimizer from repeating the split inside later expressions.
+    return lines.select("key", "content", "line", F.explode(F.array(hashed)).alias("words"))
 
 
-def _word_rarity(lines: DataFrame) -> Column:
-    """An array constant: uses of the words on each of a fixed number of counters, over all lines."""
-    counter = F.shiftrightunsigned("word", 50).cast("int")
-    counted = lines.select(F.explode("words").alias("word")).groupBy(counter.alias("counter")).count()
+def _word_rarity(docs: DataFrame, text: str) -> Column:
+    """An array constant: uses of the words on each of a fixed number of counters, over all texts."""
+    words = docs.select(F.explode(F.split(F.lower(text), SPACE)).alias("word"))
+    counted = words.groupBy(_counter(F.xxhash64("word")).alias("counter")).count()
     uses = {r["counter"]: r["count"] for r in counted.collect()}  # at most COUNTERS rows, whatever the input
     # Doublings are fine enough to tell rare from frequent; text keeps the plan small.
-    text = ",".join(str(uses.get(i, 0).bit_length()) for i in range(COUNTERS))
-    return F.split(F.lit(text), ",").cast("array<bigint>")
+    rare = ",".join(str(uses.get(i, 0).bit_length() << 56) for i in range(COUNTERS))
+    return F.split(F.lit(rare), ",").cast("array<bigint>")
+
+
+def _counter(word: Column) -> Column:
+    return F.shiftrightunsigned(word, 64 - (COUNTERS - 1).bit_length()).cast("int")
 
 
 def _tokens(rarity: Column) -> Column:
     """Distinct tokens in global order: by the rarity of their first word, then by hash."""
 
-    def token(i: Column) -> Column:
-        word = [F.get("words", i + j) for j in range(WIDTH)]
-        rare = F.get(rarity, F.shiftrightunsigned(word[0], 50).cast("int"))
-        return F.shiftleft(rare, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*word), 8))
+    def token(first: Column, i: Column) -> Column:
+        run = F.xxhash64(first, *[F.get("words", i + j) for j in range(1, WIDTH)])
+        return F.get(rarity, _counter(first)).bitwiseOR(F.shiftrightunsigned(run, 8))
 
-    return F.sort_array(F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("words") - WIDTH), token)))
+    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - WIDTH + 1, F.lit(0)))
+    return F.sort_array(F.array_distinct(F.transform(starts, token)))
 
 
 def _may_match(percent: int) -> Column:
@@ -74,15 +78,16 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     Lines are ordered by key and place. ``content`` is the xxhash64 of the whole text.
     """
-    lines = _lines(docs, key, text)
-    rarity = _word_rarity(lines)
     line_id = F.xxhash64("words").alias("id")
+    tokens = _tokens(_word_rarity(docs, text)).alias("tokens")
+    size = F.size("tokens")
+    prefix = F.slice("tokens", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    lines = _lines(docs, key, text)
+    lines = lines.select("key", "content", "line", line_id, tokens)
+    lines = materialize(lines.select("key", "content", "line", "id", size.alias("n"), prefix.alias("prefix")).where("n > 0"))
     first = F.min(F.struct("key", "content", "line")).alias("first")
-    known = materialize(lines.select("key", "content", "line", line_id).groupBy("id").agg(first, F.count("*").alias("uses")))
-
-    tokens = lines.select(line_id, _tokens(rarity).alias("tokens")).withColumn("n", F.size("tokens"))
-    prefix = F.slice("tokens", 1, (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
-    places = tokens.select("id", "n", F.posexplode(prefix).alias("pos", "token"))
+    known = materialize(lines.groupBy("id").agg(first, F.count("*").alias("uses")))
+    places = lines.select("id", "n", F.posexplode("prefix").alias("pos", "token"))
     met = places.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
     shared = materialize(places.join(met.select("token"), "token").distinct().join(known.select("id", "first"), "id"))
 
@@ -94,7 +99,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     needed = shared.select("id").distinct()
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
-    full = materialize(tokens.select("id", "tokens").join(needed, "id", "left_semi").dropDuplicates(["id"]))
+    full = _lines(docs, key, text).select(line_id, "words").join(needed, "id", "left_semi").dropDuplicates(["id"])
+    full = materialize(full.select("id", tokens))
     settled = materialize(_matches(star, full, percent).select(F.col("late").alias("id")).distinct())
     left = shared.join(settled, "id", "left_anti")
     rest = shared.alias("x").join(left.alias("y"), "token").where(earlier & _may_match(percent)).select(*pair).distinct()
@@ -103,7 +109,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     going = known.join(near.withColumn("near", F.lit(True)), "id", "left").where("near OR uses > 1")
     again = F.col("near").isNotNull() | (F.struct("key", "content", "line") != F.col("first"))
     return (
-        lines.select("key", "content", "line", line_id)
+        lines.select("key", "content", "line", "id")
         .join(going, "id")
         .where(again)
         .groupBy("key", "content")
