@@ -96,14 +96,17 @@ def _may_link(a: str, b: str, percent: int):
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * rest >= percent * (n + m))
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """``ids`` marked for broadcast if few enough; otherwise joins shuffle as usual."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
     """The (a, b) pairs of set ids whose sets are similar enough, by the exact sets."""
     pairs = materialize(pairs)
     needed = pairs.select(F.col("a").alias("sid")).union(pairs.select(F.col("b").alias("sid"))).distinct()
     texts = materialize(sets.join(needed, "sid", "left_semi").groupBy("sid").agg(F.min("content").alias("content")))
-    wanted = texts.select("content").distinct()
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
+    wanted = _small(texts.select("content").distinct())
     held = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("content")).join(wanted, "content", "left_semi")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +119,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str, wid
                 )
 
     # Copies of one text give equal rows, of which one stays.
-    packed = held.dropDuplicates(["content"]).select("text").mapInArrow(pack, "sid long, shingles binary")
+    packed = held.select("text").mapInArrow(pack, "sid long, shingles binary")
     packed = materialize(packed.dropDuplicates(["sid"]))
     both = (
         pairs.join(packed.select(F.col("sid").alias("b"), F.col("shingles").alias("of_b")), "b")
@@ -159,7 +162,7 @@ def near_duplicate_groups(
 
     places = filled.select("gid", "n", F.posexplode("prefix").alias("pos", "shingle"))
     met = places.groupBy("shingle").agg(F.min("gid").alias("low"), F.max("gid").alias("high")).where("low < high")
-    shared = materialize(places.join(met.select("shingle"), "shingle").distinct())
+    shared = materialize(places.join(_small(materialize(met.select("shingle"))), "shingle").distinct())
     centre = shared.groupBy("shingle").agg(F.min(F.struct("pos", "gid", "n")).alias("c")).select("shingle", "c.*")
     star = (
         centre.alias("x").join(shared.alias("y"), "shingle")
