@@ -101,37 +101,29 @@ def _small(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """The (a, b) pairs of set ids whose sets are similar enough, by the exact sets."""
     pairs = materialize(pairs)
     needed = pairs.select(F.col("a").alias("sid")).union(pairs.select(F.col("b").alias("sid"))).distinct()
-    texts = materialize(sets.join(needed, "sid", "left_semi").groupBy("sid").agg(F.min("content").alias("content")))
-    wanted = _small(texts.select("content").distinct())
-    held = docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("content")).join(wanted, "content", "left_semi")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in byte_slices(batch, "text", BATCH_BYTES):
-                each = [shingle_set(x.as_py(), width) for x in part.column("text")]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_id(s) for s in each], pa.int64()), pa.array([s.tobytes() for s in each], pa.binary())],
-                    names=["sid", "shingles"],
-                )
-
-    # Copies of one text give equal rows, of which one stays.
-    packed = held.select("text").mapInArrow(pack, "sid long, shingles binary")
-    packed = materialize(packed.dropDuplicates(["sid"]))
+    one = sets.join(needed, "sid", "left_semi").groupBy("sid").agg(F.min(F.struct("content", "key")).alias("one"))
+    one = _small(materialize(one.select("sid", "one.*")))
+    # Texts travel, not their sets: they compress well, and a set is soon made.
+    said = docs.select(F.col(text).alias("said"), F.xxhash64(text).alias("content"), F.col(key).alias("its_key"))
+    said = said.join(one, "content").where(F.col("key").eqNullSafe(F.col("its_key"))).select("sid", "said")
     both = (
-        pairs.join(packed.select(F.col("sid").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .join(packed.select(F.col("sid").alias("a"), F.col("shingles").alias("of_a")), "a")
+        pairs.join(said.select(F.col("sid").alias("b"), F.col("said").alias("of_b")), "b")
+        .join(said.select(F.col("sid").alias("a"), F.col("said").alias("of_a")), "a")
         .select("a", "b", "of_a", "of_b")
     )
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, x = None, None
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column("of_a"), batch.column("of_b")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for a, of_a, of_b in zip(batch.column("a").to_pylist(), batch.column("of_a"), batch.column("of_b")):
+                if a != last:  # pairs of one centre follow each other
+                    last, x = a, shingle_set(of_a.as_py(), width)
+                y = shingle_set(of_b.as_py(), width)
                 at = np.searchsorted(x, y)
                 common = int((x[np.minimum(at, len(x) - 1)] == y).sum())
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
@@ -177,7 +169,7 @@ def near_duplicate_groups(
         .select("a", "b")
     )
     within = members.join(groups.where("head < tail"), "gid").where("sid <> head").select(F.col("head").alias("a"), F.col("sid").alias("b"))
-    links = _verified(between.union(within), filled, docs, text, width, percent)
+    links = _verified(between.union(within), filled, docs, key, text, width, percent)
     part = _components(links)
 
     # Pairs of different components: only shingles and groups that hold more than one.
@@ -200,7 +192,7 @@ def near_duplicate_groups(
         .where("pa <> pb AND (x <> y OR a < b)").select("a", "b").distinct()
         .join(links.select("a", "b"), ["a", "b"], "left_anti")
     )
-    more = _verified(rest, filled, docs, text, width, percent)
+    more = _verified(rest, filled, docs, key, text, width, percent)
     if more.limit(1).count():
         part = _components(links.union(more))
 
