@@ -31,7 +31,7 @@ from sparkmine.session import materialize
 
 WIDTH = 5
 PERCENT = 80
-COUNTERS = 1 << 17
+COUNTERS = 1 << 19
 BATCH_BYTES = 8 << 20
 BROADCAST_ROWS = 2_000_000
 
