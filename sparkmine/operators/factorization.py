@@ -12,6 +12,7 @@ the joins of cells to row factors need no further shuffle of the cells.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -287,16 +288,30 @@ def als(
     return Factorization(x, y, trace)
 
 
-def top_unrated(cells: DataFrame, user: str, item: str, users: DataFrame, items: DataFrame, rank: int, k: int) -> DataFrame:
+def top_unrated(
+    cells: DataFrame, user: str, item: str, users: DataFrame, items: DataFrame, rank: int, k: int,
+    block_rows: int = BROADCAST_FACTORS_LIMIT,
+) -> DataFrame:
     """(user, rank, item, prediction): the k best-scored items each user has no cell for.
 
-    The item factors must fit in a bounded broadcast; users stream through
-    Arrow batches and are scored against all items with NumPy, so no
-    user-by-item table is ever materialized. Ties go to the smaller item id.
+    Item factors are broadcast in blocks of about ``block_rows``; users stream
+    through Arrow batches and keep their k best items of each block, which are
+    then merged. Ties go to the smaller item id.
     """
-    n_items = items.count()
-    if n_items > BROADCAST_FACTORS_LIMIT:
-        raise ValueError(f"{n_items} items exceed the broadcast limit for scoring all items")
+    n_blocks = max(1, -(-items.count() // block_rows))
+    block = F.pmod(F.xxhash64("id"), F.lit(n_blocks))
+    parts = [_top_in_block(cells, user, item, users, items.where(block == b), rank, k) for b in range(n_blocks)]
+    if n_blocks == 1:
+        return parts[0]
+    best = Window.partitionBy(user).orderBy(F.col("prediction").desc(), F.col(item))
+    merged = reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(best))
+    return merged.where(F.col("rank") <= k)
+
+
+def _top_in_block(
+    cells: DataFrame, user: str, item: str, users: DataFrame, items: DataFrame, rank: int, k: int
+) -> DataFrame:
+    """``top_unrated`` over the items of one block."""
     pdf = items.select("id", "features").toPandas()
     ids = pdf["id"].to_numpy(dtype=np.int64)
     mat = np.vstack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, rank))

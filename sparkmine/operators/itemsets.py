@@ -194,26 +194,6 @@ def _next_candidates(frequent: DataFrame, k: int, keys: list[str]) -> DataFrame:
     return ok
 
 
-# Widest basket allowed in a group whose threshold is 1: every subset of such a
-# basket is frequent, so the output alone would exceed 2**MAX_ALL_SUBSETS_WIDTH rows.
-MAX_ALL_SUBSETS_WIDTH = 40
-
-
-def _check_lattice_size(sets: DataFrame, min_counts: DataFrame, keys: list[str]) -> None:
-    """Refuse inputs whose frequent itemsets cannot be listed at all.
-
-    Where a group's threshold is 1, every subset of every basket is frequent;
-    a basket of w distinct items alone contributes 2**w - 1 itemsets.
-    """
-    joined = sets.join(F.broadcast(min_counts), keys) if keys else sets.crossJoin(F.broadcast(min_counts))
-    widest = joined.where(F.col("min_count") <= 1).agg(F.max(F.size("items")).alias("w")).first()["w"]
-    if widest is not None and widest > MAX_ALL_SUBSETS_WIDTH:
-        raise ValueError(
-            f"a group with support threshold 1 holds a basket of {widest} distinct items; "
-            f"its 2**{widest} - 1 subsets are all frequent and cannot be listed"
-        )
-
-
 def apriori(
     sets: DataFrame,
     min_counts: DataFrame,
@@ -229,7 +209,6 @@ def apriori(
     keys = [group] if group else []
     if not group:
         min_counts = min_counts.select("min_count")
-    _check_lattice_size(sets, min_counts, keys)
     supports = materialize(item_support(sets, group))
     n_items = supports.select("item").distinct().count()
 

@@ -8,7 +8,7 @@ distinct non-null elements of ``items``. PCY uses the hash ``(11 i + 29 j) mod
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators.itemsets import (
@@ -150,12 +150,44 @@ def apriori_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apriori_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(store_id, items, size, support): A-Priori run separately inside every store."""
-    sets = materialize(basket_sets(spark, data_dir).select("store_id", "items"))
-    min_counts = sets.groupBy("store_id").agg(F.count(F.lit(1)).alias("n")).select(
-        "store_id", floor_min_count(F.col("n"), APRIORI_RATIO).alias("min_count")
+    """(store_id, items, size, support): A-Priori run separately inside every store.
+
+    An itemset must reach max(1, floor(0.02 N)) of the store's N baskets and lie in
+    baskets of two different ids, so a repeated row alone makes nothing frequent.
+    """
+    return store_itemsets(basket_sets(spark, data_dir).select("store_id", "basket_id", "items"))
+
+
+def store_itemsets(sets: DataFrame) -> DataFrame:
+    """Frequent itemsets per store from (store_id, basket_id, items) rows.
+
+    Copies of a row are mined once, with a threshold lowered by their number, and
+    counted in afterwards for the itemsets found.
+    """
+    rows = materialize(sets.groupBy("store_id", "basket_id", "items").agg(F.count(F.lit(1)).alias("n")))
+    stores = rows.groupBy("store_id").agg(F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("copies"))
+    limits = materialize(stores.select("store_id", "copies", floor_min_count(F.col("n"), APRIORI_RATIO).alias("wanted")))
+    lowered = limits.select("store_id", F.greatest(F.lit(2), F.col("wanted") - F.col("copies")).alias("min_count"))
+    found = materialize(apriori(rows.select("store_id", "items"), materialize(lowered), group="store_id"))
+
+    one_id = Window.partitionBy("store_id", "basket_id")
+    again = rows.withColumn("lists", F.count(F.lit(1)).over(one_id)).where("n > 1 OR lists > 1")
+    again = again.select("store_id", "basket_id", F.col("items").alias("basket"), "n")
+    per_id = (
+        found.select("store_id", "items").join(again, "store_id")
+        .where(F.size(F.array_except("items", "basket")) == 0)
+        .groupBy("store_id", "items", "basket_id")
+        .agg(F.sum(F.col("n") - 1).alias("copies"), (F.count(F.lit(1)) - 1).alias("same_id"))
+    )
+    more = per_id.groupBy("store_id", "items").agg(F.sum("copies").alias("more"), F.sum("same_id").alias("same_id"))
+    return (
+        found.join(more, ["store_id", "items"], "left")
+        .join(limits.select("store_id", "wanted"), "store_id")
+        .withColumn("ids", F.col("support") - F.coalesce("same_id", F.lit(0)))
+        .withColumn("support", F.col("support") + F.coalesce("more", F.lit(0)))
+        .where("support >= wanted AND ids >= 2")
+        .select("store_id", "items", "size", "support")
     )
-    return apriori(sets, materialize(min_counts), group="store_id")
 
 
 def son_candidates_report(spark: SparkSession, data_dir: str) -> DataFrame:

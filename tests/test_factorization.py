@@ -137,3 +137,16 @@ def test_uv_job_reads_csv_and_writes_factors(spark, scratch):
     assert round(fac.rmse[0], 4) == 0.4951
     users = {r["id"]: r["features"][0] for r in spark.read.parquet(os.path.join(scratch, "out", "user_factors")).collect()}
     assert users == pytest.approx({1: 3.0, 2: 5.0})
+
+
+def test_top_unrated_is_the_same_for_any_number_of_item_blocks(spark):
+    from sparkmine.operators.factorization import top_unrated
+
+    cells = spark.createDataFrame([(1, 3), (2, 1), (2, 2)], "u bigint, i bigint")
+    users = spark.createDataFrame([(1, [1.0, 0.5]), (2, [0.0, 2.0])], "id bigint, features array<double>")
+    items = spark.createDataFrame(
+        [(i, [float(i % 5), float(i % 3)]) for i in range(1, 21)], "id bigint, features array<double>"
+    )
+    whole = sorted(map(tuple, top_unrated(cells, "u", "i", users, items, 2, 4).collect()))
+    assert len(whole) == 8
+    assert whole == sorted(map(tuple, top_unrated(cells, "u", "i", users, items, 2, 4, block_rows=3).collect()))

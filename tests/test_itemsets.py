@@ -108,9 +108,22 @@ def test_count_candidates_counts_wide_baskets_exactly(spark):
     assert got == {(1, 2, 3): 3, (2, 3, 50): 2, (7, 8, 200): 0}
 
 
-def test_apriori_by_store_refuses_unlistable_lattice(spark, sf001):
-    with pytest.raises(ValueError, match="cannot be listed"):
-        B.apriori_by_store(spark, sf001).collect()
+def test_store_itemsets_match_brute_force_with_repeated_rows(spark):
+    from itertools import combinations
+
+    wide = list(range(100, 160))
+    rows = [(1, 1, [1, 2, 3]), (1, 2, [1, 2]), (1, 2, [1, 2]), (1, 3, wide), (1, 3, wide), (1, 4, [2, 3, 100])]
+    rows += [(2, 5, [1, 2]), (2, 6, [3]), (2, 7, [3, 4]), (2, 7, [3, 4, 5])]
+    got = B.store_itemsets(spark.createDataFrame(rows, "store_id int, basket_id bigint, items array<bigint>")).collect()
+    want = {}
+    for store in (1, 2):
+        mine = [(b, set(i)) for s, b, i in rows if s == store]
+        for size in (1, 2, 3):
+            for c in combinations(sorted({x for _, i in mine for x in i}), size):
+                ids = [b for b, i in mine if i.issuperset(c)]
+                if len(set(ids)) >= 2:
+                    want[store, c] = len(ids)
+    assert {(r["store_id"], tuple(r["items"])): r["support"] for r in got} == want
 
 
 def test_write_itemsets_format(spark, scratch):
