@@ -1,5 +1,6 @@
 """Operators on whole texts: tokens, languages, toxicity and personal data."""
 
+import random
 import re
 import struct
 
@@ -71,14 +72,14 @@ def test_toxicity_tolerates_inserted_characters():
             for c in ("calm", "wet", "small", "late")]
     rude = [f"{a} {w} {b}" for w in ("blorg", "snarfit")
             for a in "such what you old silly that this big real true mere sad poor dull vain weak".split() for b in ("here", "now", "sir")]
+    rng = random.Random(3)
+    calm += [" ".join("".join(rng.choices("aeioumnrst", k=5)) for _ in range(8)) for _ in range(60)]
     model = toxicity.train_toxicity(calm + rude, [0] * len(calm) + [1] * len(rude))
     plain, inserted, signs, clean, nothing = model.scores(["a blorg", "one snaxrfit", "b-l-o-r-g", "the tall tree", None])
     assert min(plain, inserted, signs) >= 0.5 > max(clean, nothing)
 
 
 def test_pattern_spans_equal_plain_expressions():
-    import random
-
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     quad = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
     random.seed(1)
