@@ -41,7 +41,7 @@ def set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _counter(shingles: np.ndarray) -> np.ndarray:
+def shingle_counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(7)).astype(np.int64) & (COUNTERS - 1)
 
 
@@ -52,7 +52,7 @@ def shingle_frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                np.add.at(total, _counter(shingle_set(value.as_py(), width)), 1)
+                np.add.at(total, shingle_counter(shingle_set(value.as_py(), width)), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["counter", "n"])
 
@@ -76,7 +76,7 @@ def _prefixes(docs: DataFrame, key: str, text: str, width: int, percent: int) ->
                 for value in part.column("text"):
                     shingles = shingle_set(value.as_py(), width)
                     n = len(shingles)
-                    order = np.lexsort((shingles, frequency.value[_counter(shingles)]))
+                    order = np.lexsort((shingles, frequency.value[shingle_counter(shingles)]))
                     first = shingles[order[: n - -(-percent * n // 100) + 1 if n else 0]]
                     sid.append(set_id(shingles)), size.append(n), prefix.append(first.view(np.int64))
                     gid.append(set_id(np.append(first, np.uint64(n))))
@@ -96,7 +96,7 @@ def _may_link(a: str, b: str, percent: int):
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * rest >= percent * (n + m))
 
 
-def _small(ids: DataFrame) -> DataFrame:
+def few_broadcast(ids: DataFrame) -> DataFrame:
     """``ids`` marked for broadcast if few enough; otherwise joins shuffle as usual."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
@@ -106,7 +106,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text
     pairs = materialize(pairs)
     needed = pairs.select(F.col("a").alias("sid")).union(pairs.select(F.col("b").alias("sid"))).distinct()
     one = sets.join(needed, "sid", "left_semi").groupBy("sid").agg(F.min(F.struct("content", "key")).alias("one"))
-    one = _small(materialize(one.select("sid", "one.*")))
+    one = few_broadcast(materialize(one.select("sid", "one.*")))
     # Texts travel, not their sets: they compress well, and a set is soon made.
     said = docs.select(F.col(text).alias("said"), F.xxhash64(text).alias("content"), F.col(key).alias("its_key"))
     said = said.join(one, "content").where(F.col("key").eqNullSafe(F.col("its_key"))).select("sid", "said")
@@ -154,7 +154,7 @@ def near_duplicate_groups(
 
     places = filled.select("gid", "n", F.posexplode("prefix").alias("pos", "shingle"))
     met = places.groupBy("shingle").agg(F.min("gid").alias("low"), F.max("gid").alias("high")).where("low < high")
-    shared = materialize(places.join(_small(materialize(met.select("shingle"))), "shingle").distinct())
+    shared = materialize(places.join(few_broadcast(materialize(met.select("shingle"))), "shingle").distinct())
     centre = shared.groupBy("shingle").agg(F.min(F.struct("pos", "gid", "n")).alias("c")).select("shingle", "c.*")
     star = (
         centre.alias("x").join(shared.alias("y"), "shingle")

@@ -1,76 +1,120 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join in DataFrame operations. The tokens of a line are
-its runs of five words, in one global order that puts rare ones first. Similar
-lines share a token in their prefixes, the first part of each line's tokens in
-this order; pairs that share one are filtered by length and by the places of the
-token, and the rest is verified by the Jaccard similarity of all tokens. A line
-goes if any earlier line is similar enough.
+An exact set-similarity join. The tokens of a line are its runs of five words, in
+one global order that puts rare ones first. Similar lines share a token in their
+prefixes, the first part of each line's tokens in this order; pairs that share one
+are filtered by length and by the places of the token, and the rest is verified by
+the Jaccard similarity of all tokens. A line goes if any earlier line is similar
+enough.
+
+Tokens are made from Arrow batches; Spark joins and counts them. A changed word
+makes new, rare tokens, which fill the prefix of a line that is no longer similar
+to its origin, so many variants of one line don't meet each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkmine.llm.jaccard_join import few_broadcast, shingle_counter, shingle_frequencies
+from sparkmine.llm.words import byte_slices, mix, run_hashes, shingle_set, words_by_line
 from sparkmine.session import materialize
 
 WIDTH = 5
 PERCENT = 80
-COUNTERS = 1 << 14
-BROADCAST_ROWS = 2_000_000
-SPACE = r"[\x20\x09-\x0D]+"
-
-
-def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, content, line, words) of every line, words as hashes."""
-    lines = docs.select(
-        F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("line", "said")
-    )
-    words = F.array_remove(F.split(F.lower("said"), SPACE), "")
-    hashed = F.transform(words, lambda w: F.xxhash64(w))
-    # Exploding a list of one keeps the optimizer from repeating the split inside later expressions.
-    return lines.select("key", "content", "line", F.explode(F.array(hashed)).alias("words"))
-
-
-def _word_rarity(docs: DataFrame, text: str) -> Column:
-    """An array constant: uses of the words on each of a fixed number of counters, over all texts."""
-    words = docs.select(F.explode(F.split(F.lower(text), SPACE)).alias("word"))
-    counted = words.groupBy(_counter(F.xxhash64("word")).alias("counter")).count()
-    uses = {r["counter"]: r["count"] for r in counted.collect()}  # at most COUNTERS rows, whatever the input
-    # Doublings are fine enough to tell rare from frequent; text keeps the plan small.
-    rare = ",".join(str(uses.get(i, 0).bit_length() << 56) for i in range(COUNTERS))
-    return F.split(F.lit(rare), ",").cast("array<bigint>")
-
-
-def _counter(word: Column) -> Column:
-    return F.shiftrightunsigned(word, 64 - (COUNTERS - 1).bit_length()).cast("int")
+BATCH_BYTES = 8 << 20
 
 
-def _tokens(rarity: Column) -> Column:
-    """Distinct tokens in global order: by the rarity of their first word, then by hash."""
+def line_prefixes(text: str | None, frequency: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, ...]:
+    """(line, id, n, length, prefixes) of the lines with at least ``width`` words.
 
-    def token(first: Column, i: Column) -> Column:
-        run = F.xxhash64(first, *[F.get("words", i + j) for j in range(1, WIDTH)])
-        return F.get(rarity, _counter(first)).bitwiseOR(F.shiftrightunsigned(run, 8))
-
-    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - WIDTH + 1, F.lit(0)))
-    return F.sort_array(F.array_distinct(F.transform(starts, token)))
-
-
-def _may_match(percent: int) -> Column:
+    ``id`` stands for the sequence of words, ``n`` is the number of distinct tokens,
+    and ``prefixes`` holds ``length`` tokens of each line, one line after the other.
+    """
+    words, line = words_by_line(text)
+    if len(words) < width:
+        none = np.empty(0, np.int64)
+        return none, none, none, none, none
+    start = np.flatnonzero(np.diff(line, prepend=-1))
+    place = np.arange(len(words)) - np.repeat(start, np.diff(start, append=len(words)))
+    ids = mix(np.add.reduceat(mix(words + mix(place.astype(np.uint64) + np.uint64(1))), start))
+
+    runs, of = run_hashes(words, width), line[: len(words) - width + 1]
+    inside = of == line[width - 1 :]
+    runs, of = runs[inside], of[inside]
+    order = np.lexsort((runs, frequency[shingle_counter(runs)], of))
+    runs, of = runs[order], of[order]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (of[1:] != of[:-1])
+    runs, of = runs[new], of[new]
+    number, first, n = np.unique(of, return_index=True, return_counts=True)
+    length = n + (-percent * n) // 100 + 1
+    rank = np.arange(len(runs)) - np.repeat(first, n)
+    prefixes = runs[rank < np.repeat(length, n)]
+    return number, ids[np.searchsorted(line[start], number)].view(np.int64), n, length, prefixes.view(np.int64)
+
+
+def _lines(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """(key, content, line, id, n, prefix) of every line that has a token."""
+    frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, text, WIDTH))
+    rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in byte_slices(batch, "text", BATCH_BYTES):
+                found = [line_prefixes(t.as_py(), frequency.value, WIDTH, percent) for t in part.column("text")]
+                row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+                line, ids, n, length, prefixes = (np.concatenate(column) for column in zip(*found))
+                ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("key").take(pa.array(row)), part.column("content").take(pa.array(row)), pa.array(line, pa.int32()),
+                     pa.array(ids), pa.array(n, pa.int32()), pa.ListArray.from_arrays(pa.array(ends), pa.array(prefixes))],
+                    names=["key", "content", "line", "id", "n", "prefix"],
+                )
+
+    kind = dict(rows.dtypes)["key"]
+    return rows.mapInArrow(run, f"key {kind}, content long, line int, id long, n int, prefix array<long>")
+
+
+def _may_match(percent: int):
     """Length filter and positional filter for lines x and y that share a token at places ``pos``."""
     n, m = F.col("x.n"), F.col("y.n")
     rest = F.least(n - F.col("x.pos"), m - F.col("y.pos"))
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * rest >= percent * (n + m))
 
 
-def _matches(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """The (early, late) pairs whose token sets are similar enough."""
-    side = lambda s: tokens.select(F.col("id").alias(s), F.col("tokens").alias(f"of_{s}"))
-    common = F.size(F.array_intersect("of_early", "of_late"))
-    union = F.size("of_early") + F.size("of_late") - common
-    return pairs.join(side("late"), "late").join(side("early"), "early").where(100 * common >= percent * union).select("early", "late")
+def _matches(pairs: DataFrame, known: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
+    """The ids of the late lines of those (early, late) pairs whose token sets are similar enough."""
+    pairs = materialize(pairs)
+    needed = pairs.select(F.col("early").alias("id")).union(pairs.select(F.col("late").alias("id"))).distinct()
+    needed = few_broadcast(materialize(known.join(needed, "id", "left_semi").select("id", "first")))
+    lines = docs.select(
+        F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("line", "said")
+    )
+    here = (F.col("content") == F.col("first.content")) & (F.col("line") == F.col("first.line")) & F.col("key").eqNullSafe(F.col("first.key"))
+    said = materialize(lines.join(needed, here).select("id", "said").dropDuplicates(["id"]))
+    both = pairs.join(said.select(F.col("id").alias("late"), F.col("said").alias("of_late")), "late").join(
+        said.select(F.col("id").alias("early"), F.col("said").alias("of_early")), "early"
+    )
+
+    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, x = None, None
+        for batch in batches:
+            keep = []
+            for early, a, b in zip(batch.column("early").to_pylist(), batch.column("of_early"), batch.column("of_late")):
+                if early != last:  # pairs of one early line follow each other
+                    last, x = early, shingle_set(a.as_py(), WIDTH)
+                y = shingle_set(b.as_py(), WIDTH)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select(["late"]).filter(pa.array(keep, pa.bool_()))
+
+    return materialize(both.select("early", "late", "of_early", "of_late").mapInArrow(test, "late long").distinct())
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -78,35 +122,29 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     Lines are ordered by key and place. ``content`` is the xxhash64 of the whole text.
     """
-    line_id = F.xxhash64("words").alias("id")
-    tokens = _tokens(_word_rarity(docs, text)).alias("tokens")
-    size = F.size("tokens")
-    prefix = F.slice("tokens", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    lines = _lines(docs, key, text)
-    lines = lines.select("key", "content", "line", line_id, tokens)
-    lines = materialize(lines.select("key", "content", "line", "id", size.alias("n"), prefix.alias("prefix")).where("n > 0"))
-    first = F.min(F.struct("key", "content", "line")).alias("first")
-    known = materialize(lines.groupBy("id").agg(first, F.count("*").alias("uses")))
-    places = lines.select("id", "n", F.posexplode("prefix").alias("pos", "token"))
-    met = places.groupBy("token").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = materialize(places.join(met.select("token"), "token").distinct().join(known.select("id", "first"), "id"))
-
-    # The earliest line of each token settles most of the others; only what is left meets all earlier lines.
-    centre = shared.groupBy("token").agg(F.min(F.struct("first", "id", "n", "pos")).alias("c")).select("token", "c.*")
+    lines = materialize(_lines(docs, key, text, percent))
+    # One row per different line: where it comes first, and how often it is used.
+    known = lines.groupBy("id").agg(F.min(F.struct("key", "content", "line", "n", "prefix")).alias("of"), F.count("*").alias("uses"))
+    known = materialize(known.select("id", F.struct("of.key", "of.content", "of.line").alias("first"), "of.n", "of.prefix", "uses"))
+    met = known.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1").select("token")
+    places = known.select("id", "first", "n", "uses", F.posexplode("prefix").alias("pos", "token"))
+    shared = materialize(places.join(few_broadcast(materialize(met)), "token"))
+
+    # The earliest and the most used line of each token settle most others; only what is left meets all earlier lines.
+    place = ["first", "id", "n", "pos"]
+    centres = shared.groupBy("token").agg(F.min(F.struct(*place)).alias("a"), F.max(F.struct("uses", *place)).alias("b"))
+    centre = centres.select("token", F.explode(F.array(*[F.struct(*[F.col(f"{c}.{p}") for p in place]) for c in "ab"])).alias("c"))
+    centre = centre.select("token", "c.*")
     pair = [F.col("x.id").alias("early"), F.col("y.id").alias("late")]
-    earlier = F.col("x.first") < F.col("y.first")
-    star = materialize(centre.alias("x").join(shared.alias("y"), "token").where(earlier & _may_match(percent)).select(*pair).distinct())
-    needed = shared.select("id").distinct()
-    if needed.count() <= BROADCAST_ROWS:
-        needed = F.broadcast(needed)
-    full = _lines(docs, key, text).select(line_id, "words").join(needed, "id", "left_semi").dropDuplicates(["id"])
-    full = materialize(full.select("id", tokens))
-    settled = materialize(_matches(star, full, percent).select(F.col("late").alias("id")).distinct())
-    left = shared.join(settled, "id", "left_anti")
-    rest = shared.alias("x").join(left.alias("y"), "token").where(earlier & _may_match(percent)).select(*pair).distinct()
-    near = settled.union(_matches(rest.join(star, ["early", "late"], "left_anti"), full, percent).select("late")).distinct()
-
-    going = known.join(near.withColumn("near", F.lit(True)), "id", "left").where("near OR uses > 1")
+    fits = (F.col("x.first") < F.col("y.first")) & _may_match(percent)
+    star = materialize(centre.alias("x").join(shared.alias("y"), "token").where(fits).select(*pair).distinct())
+    settled = _matches(star, known, docs, key, text, percent)
+    left = shared.join(settled.withColumnRenamed("late", "id"), "id", "left_anti")
+    rest = shared.alias("x").join(left.alias("y"), "token").where(fits).select(*pair).distinct()
+    more = _matches(rest.join(star, ["early", "late"], "left_anti"), known, docs, key, text, percent)
+
+    near = settled.union(more).select(F.col("late").alias("id"), F.lit(True).alias("near"))
+    going = known.select("id", "first", "uses").join(near, "id", "left").where("near OR uses > 1")
     again = F.col("near").isNotNull() | (F.struct("key", "content", "line") != F.col("first"))
     return (
         lines.select("key", "content", "line", "id")

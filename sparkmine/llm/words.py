@@ -49,21 +49,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_block(data: np.ndarray) -> np.ndarray:
+def _hash_block(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = np.zeros(len(data) + 2, np.int8)
     inside[1:-1] = ~_SPACE[data]
     edge = np.flatnonzero(np.diff(inside))
     start, end = edge[::2], edge[1::2]
     if not len(start):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), start
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * _powers_of(_STEP, len(data)), out=total[1:])
-    return mix((total[end] - total[start]) * _powers_of(_STEP_INVERSE, len(data))[start])
+    return mix((total[end] - total[start]) * _powers_of(_STEP_INVERSE, len(data))[start]), start
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word of ``text``, in order; none for a null or blank text."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+def _placed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word and the byte where it starts."""
     if len(data) <= BLOCK_BYTES:
         return _hash_block(data)
     parts, at = [], 0
@@ -75,21 +74,41 @@ def word_hashes(text: str | None) -> np.ndarray:
                 end += int(gap[0])
                 break
             end = min(end + 4096, len(data))
-        parts.append(_hash_block(data[at:end]))
+        hashes, start = _hash_block(data[at:end])
+        parts.append((hashes, start + at))
         at = end
-    return np.concatenate(parts)
+    return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``width`` words; a shorter text is one run."""
-    words = word_hashes(text)
-    if not len(words):
-        return words
+def _utf8(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per word of ``text``, in order; none for a null or blank text."""
+    return _placed_words(_utf8(text))[0]
+
+
+def words_by_line(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """One hash per word of ``text``, in order, and the number of its line."""
+    data = _utf8(text)
+    words, start = _placed_words(data)
+    return words, np.searchsorted(np.flatnonzero(data == 10), start)
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash per run of ``width`` words; fewer words make one run."""
     runs = max(1, len(words) - width + 1)
     out = np.full(runs, min(width, len(words)), np.uint64)
     for i in range(min(width, len(words))):
         out = mix(out * np.uint64(0xD6E8FEB86659FD93) + words[i : i + runs])
-    return np.unique(out)
+    return out
+
+
+def shingle_set(text: str | None, width: int) -> np.ndarray:
+    """Sorted distinct hashes of the runs of ``width`` words; a shorter text is one run."""
+    words = word_hashes(text)
+    return np.unique(run_hashes(words, width)) if len(words) else words
 
 
 def byte_slices(batch: pa.RecordBatch, text_column: str, limit: int) -> Iterator[pa.RecordBatch]:
