@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm.words import byte_slices, shingle_set
+from sparkmine.llm.words import byte_slices, run_hashes, shingle_set, word_hashes
 from sparkmine.operators.components import connected_components
 from sparkmine.session import materialize
 
@@ -51,8 +51,10 @@ def shingle_frequencies(docs: DataFrame, text: str, width: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                np.add.at(total, shingle_counter(shingle_set(value.as_py(), width)), 1)
+            for part in byte_slices(batch, text, BATCH_BYTES):
+                words = [word_hashes(value.as_py()) for value in part.column(0)]
+                runs = np.concatenate([run_hashes(w, width) for w in words if len(w)] or [np.empty(0, np.uint64)])
+                total += np.bincount(shingle_counter(runs), minlength=COUNTERS)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], names=["counter", "n"])
 

@@ -52,7 +52,8 @@ def line_prefixes(text: str | None, frequency: np.ndarray, width: int, percent:
     new = np.ones(len(runs), bool)
     new[1:] = (runs[1:] != runs[:-1]) | (of[1:] != of[:-1])
     runs, of = runs[new], of[new]
-    number, first, n = np.unique(of, return_index=True, return_counts=True)
+    first = np.flatnonzero(np.diff(of, prepend=-1))
+    number, n = of[first], np.diff(first, append=len(of))
     length = n + (-percent * n) // 100 + 1
     rank = np.arange(len(runs)) - np.repeat(first, n)
     prefixes = runs[rank < np.repeat(length, n)]

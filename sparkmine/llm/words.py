@@ -101,14 +101,20 @@ def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
     runs = max(1, len(words) - width + 1)
     out = np.full(runs, min(width, len(words)), np.uint64)
     for i in range(min(width, len(words))):
-        out = mix(out * np.uint64(0xD6E8FEB86659FD93) + words[i : i + runs])
-    return out
+        out *= np.uint64(0xD6E8FEB86659FD93)
+        out += words[i : i + runs]
+    return mix(out)
 
 
 def shingle_set(text: str | None, width: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``width`` words; a shorter text is one run."""
     words = word_hashes(text)
-    return np.unique(run_hashes(words, width)) if len(words) else words
+    if not len(words):
+        return words
+    runs = np.sort(run_hashes(words, width))  # np.unique builds a hash table, at several times the cost
+    new = np.ones(len(runs), bool)
+    np.not_equal(runs[1:], runs[:-1], out=new[1:])
+    return runs[new]
 
 
 def byte_slices(batch: pa.RecordBatch, text_column: str, limit: int) -> Iterator[pa.RecordBatch]:
