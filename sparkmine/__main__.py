@@ -20,6 +20,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("inputs", nargs="+", help="one or more log files or folders, then the output folder")
     p.add_argument("--unicode", action="store_true")
     p.add_argument("--fail-on-bad-lines", action="store_true")
+    p.add_argument("--key-index", type=int, default=3, help="field of the event name, from 0")
+    p.add_argument("--value-index", type=int, default=18, help="field of the page count, from 0")
 
     p = sub.add_parser("pcy", help="PCY frequent items and pairs")
     for a in ("baskets", "a", "b", "n_buckets", "support", "out_dir"):
@@ -61,7 +63,8 @@ def main(argv: list[str] | None = None) -> None:
         *ins, out = args.inputs
         if not ins:
             parser.error("event-average needs at least one input and an output folder")
-        run_event_average(spark, ins, out, unicode=args.unicode, on_error="fail" if args.fail_on_bad_lines else "drop")
+        on_error = "fail" if args.fail_on_bad_lines else "drop"
+        run_event_average(spark, ins, out, args.unicode, on_error, args.key_index, args.value_index)
     elif args.job == "pcy":
         from sparkmine.plans.baskets import run_pcy
 

@@ -150,8 +150,8 @@ class Factorization:
     rmse: list[float]
 
 
-def partition_cells(cells: DataFrame, key: str) -> DataFrame:
-    parts = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def partition_cells(cells: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    parts = partitions or int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return materialize(cells.repartition(parts, key))
 
 
@@ -263,14 +263,16 @@ def als(
     rounds: int,
     reg: float,
     init_cols: DataFrame,
+    partitions: int | None = None,
 ) -> Factorization:
     """Ridge ALS on a dense matrix whose absent cells are 0.
 
     Each round updates every row given the columns, then every column given
     the new rows, and records the dense RMSE. Per round the driver receives
-    two f x f Gram matrices and two sums.
+    two f x f Gram matrices and two sums. Cells are laid out by row over
+    ``partitions`` partitions, by default as many as shuffles use.
     """
-    cells = partition_cells(cells, row_key)
+    cells = partition_cells(cells, row_key, partitions)
     row_ids = materialize(cells.select(row_key).distinct())
     col_ids = materialize(cells.select(col_key).distinct())
     n_rows, n_cols = row_ids.count(), col_ids.count()

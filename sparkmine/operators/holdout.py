@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.operators.factorization import dense_index
 from sparkmine.session import materialize
 
 MOVIE_SHRINK = 10.0
@@ -48,12 +49,16 @@ def biased_factor_predictions(train: DataFrame, test: DataFrame, rank: int = 10,
     t = t.join(bm, "movie_id")
     bu = t.groupBy("user_id").agg((F.sum(F.col("value") - F.col("mu") - F.col("bm")) / (F.count(F.lit(1)) + USER_SHRINK)).alias("bu"))
     t = materialize(t.join(bu, "user_id").withColumn("resid", F.col("value") - F.col("mu") - F.col("bm") - F.col("bu")))
+    # MLlib takes 32-bit ids only.
+    users = materialize(dense_index(t, "user_id").withColumnRenamed("idx", "user"))
+    movies = materialize(dense_index(t, "movie_id").withColumnRenamed("idx", "movie"))
+    numbered = lambda df: df.join(users, "user_id").join(movies, "movie_id")
     als = ALS(
-        rank=rank, maxIter=iterations, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="resid",
+        rank=rank, maxIter=iterations, regParam=reg, userCol="user", itemCol="movie", ratingCol="resid",
         seed=seed, coldStartStrategy="nan", nonnegative=False,
     )
-    model = als.fit(t.select("user_id", "movie_id", "resid"))
-    scored = model.transform(test.select("user_id", "movie_id", "value"))
+    model = als.fit(numbered(t).select("user", "movie", "resid"))
+    scored = model.transform(numbered(test.select("user_id", "movie_id", "value")))
     return (
         scored.crossJoin(F.broadcast(mu)).join(bm, "movie_id").join(bu, "user_id")
         .select(

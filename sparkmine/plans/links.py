@@ -72,10 +72,13 @@ def hits_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_pagerank(spark: SparkSession, edges_path: str, iterations: int, out_dir: str) -> DataFrame:
-    """Command-line job: edge text file in, one rank sentence per ranked node out."""
+    """Command-line job: edge text file in, one rank sentence per ranked node out.
+
+    Node ids are any text without white space, such as addresses of pages.
+    """
     from sparkmine.sources.text import read_edges
 
-    ranks = PageRank(materialize(distinct_edges(read_edges(spark, edges_path)))).run(iterations)
+    ranks = PageRank(materialize(distinct_edges(read_edges(spark, edges_path, "string")))).run(iterations)
     write_rank_sentences(ranks, out_dir)
     return ranks
 

@@ -63,10 +63,12 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_als(spark: SparkSession, matrix_path: str, rank: int, rounds: int, partitions: int, out_dir: str) -> Factorization:
-    """Command-line job: matrix cells in, factor tables out, RMSE printed per round."""
-    cells = spark.read.parquet(matrix_path).select("row_id", "col_id", "value").repartition(partitions, "row_id")
-    cells = materialize(cells)
-    fac = als(cells, "row_id", "col_id", rank, rounds, REG, modular_factors(cells, "col_id", rank, 1, 7))
+    """Command-line job: matrix cells in, factor tables out, RMSE printed per round.
+
+    The cells are laid out by row over ``partitions`` partitions.
+    """
+    cells = spark.read.parquet(matrix_path).select("row_id", "col_id", "value")
+    fac = als(cells, "row_id", "col_id", rank, rounds, REG, modular_factors(cells, "col_id", rank, 1, 7), partitions)
     for i, r in enumerate(fac.rmse, 1):
         print(f"round {i}: rmse {r:.4f}")
     fac.rows.write.mode("overwrite").parquet(f"{out_dir}/row_factors")

@@ -61,6 +61,47 @@ def test_hits_hand_case(spark):
     assert {r["node"]: r["score"] for r in hubs.collect()} == pytest.approx({1: 1.0, 2: 0.75, 3: 0.5, 4: 0.75})
 
 
+def test_slices_of_a_hub_change_nothing(spark):
+    # Node 0 is an end of half of all edges.
+    pairs = [(0, i) for i in range(1, 60)] + [(i, 0) for i in range(1, 60, 2)] + [(i, i % 7 + 1) for i in range(1, 90)]
+    edges = _edges(spark, pairs)
+    cut = PageRank(edges, slice_edges=10)
+    assert {r["src"]: r["slices"] for r in cut.edges.hubs.collect()} == {0: 6}
+    tables = lambda *dfs: [{r["node"]: pytest.approx(r["score"]) for r in df.collect()} for df in dfs]
+    scores = lambda *dfs: [{r["node"]: r["score"] for r in df.collect()} for df in dfs]
+    assert scores(cut.run(3)) == tables(PageRank(edges).run(3))
+    assert scores(*HITS(edges, slice_edges=10).run(2)) == tables(*HITS(edges).run(2))
+
+
+def test_fiedler_vector_with_a_hub_and_a_small_gap(spark):
+    # Three long arms of nearly equal length on one hub: the second and third eigenvalues are close.
+    arms = [(0, 100 * a + 1) for a in (1, 2, 3)] + [(100 * a + i, 100 * a + i + 1) for a, n in ((1, 12), (2, 12), (3, 13)) for i in range(1, n)]
+    pairs = arms + [(0, 1000 + i) for i in range(30)]
+    ids = sorted({x for p in pairs for x in p})
+    at = {n: i for i, n in enumerate(ids)}
+    lap = np.zeros((len(ids), len(ids)))
+    for s, d in pairs:
+        i, j = at[s], at[d]
+        lap[i, j] = lap[j, i] = -1
+        lap[i, i] += 1
+        lap[j, j] += 1
+    values, vectors = np.linalg.eigh(lap)
+    assert values[2] - values[1] < 2e-3
+    want = vectors[:, 1] * np.sign(vectors[np.flatnonzero(np.abs(vectors[:, 1]) > 1e-9)[0], 1])
+    got = fiedler_vector(spark.createDataFrame([(i,) for i in ids], "node bigint"), _edges(spark, pairs), slice_edges=10)
+    found = {r["node"]: r["value"] for r in got.collect()}
+    assert np.abs(np.array([found[n] for n in ids]) - want).max() < 1e-6
+
+
+def test_pagerank_job_takes_text_ids(spark, scratch):
+    path = os.path.join(scratch, "edges.txt")
+    with open(path, "w") as f:
+        f.write("http://a.example http://b.example\nhttp://b.example http://a.example\n")
+    L.run_pagerank(spark, path, 1, os.path.join(scratch, "out"))
+    lines = sorted(r[0] for r in spark.read.text(os.path.join(scratch, "out")).collect())
+    assert lines == ["http://a.example has rank: 1.0.", "http://b.example has rank: 1.0."]
+
+
 def test_hits_rejects_zero_rounds(spark):
     with pytest.raises(ValueError):
         HITS(_edges(spark, EXAMPLE)).run(0)
