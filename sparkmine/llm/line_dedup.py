@@ -1,7 +1,7 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join. The tokens of a line are its runs of five words, in
-one global order that puts rare ones first. Similar lines share a token in their
+An exact set-similarity join. The tokens of a line are its runs of five words (a
+shorter line is one run), in one global order that puts rare ones first. Similar lines share a token in their
 prefixes, the first part of each line's tokens in this order; pairs that share one
 are filtered by length and by the places of the token, and the rest is verified by
 the Jaccard similarity of all tokens. A line goes if any earlier line is similar
@@ -31,20 +31,24 @@ BATCH_BYTES = 8 << 20
 
 
 def line_prefixes(text: str | None, frequency: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, ...]:
-    """(line, id, n, length, prefixes) of the lines with at least ``width`` words.
+    """(line, id, n, length, prefixes) of the lines that have a word.
 
     ``id`` stands for the sequence of words, ``n`` is the number of distinct tokens,
     and ``prefixes`` holds ``length`` tokens of each line, one line after the other.
+    A line of fewer than ``width`` words is one token that only equal lines share;
+    these have the same ``id``, so its prefix is left empty.
     """
     words, line = words_by_line(text)
-    if len(words) < width:
+    if not len(words):
         none = np.empty(0, np.int64)
         return none, none, none, none, none
     start = np.flatnonzero(np.diff(line, prepend=-1))
     place = np.arange(len(words)) - np.repeat(start, np.diff(start, append=len(words)))
     ids = mix(np.add.reduceat(mix(words + mix(place.astype(np.uint64) + np.uint64(1))), start))
+    number = line[start]
 
-    runs, of = run_hashes(words, width), line[: len(words) - width + 1]
+    of = line[: max(0, len(words) - width + 1)]
+    runs = run_hashes(words, width)[: len(of)]
     inside = of == line[width - 1 :]
     runs, of = runs[inside], of[inside]
     order = np.lexsort((runs, frequency[shingle_counter(runs)], of))
@@ -53,15 +57,18 @@ def line_prefixes(text: str | None, frequency: np.ndarray, width: int, percent:
     new[1:] = (runs[1:] != runs[:-1]) | (of[1:] != of[:-1])
     runs, of = runs[new], of[new]
     first = np.flatnonzero(np.diff(of, prepend=-1))
-    number, n = of[first], np.diff(first, append=len(of))
-    length = n + (-percent * n) // 100 + 1
-    rank = np.arange(len(runs)) - np.repeat(first, n)
-    prefixes = runs[rank < np.repeat(length, n)]
-    return number, ids[np.searchsorted(line[start], number)].view(np.int64), n, length, prefixes.view(np.int64)
+    tokens = np.diff(first, append=len(of))
+    rank = np.arange(len(runs)) - np.repeat(first, tokens)
+    taken = tokens + (-percent * tokens) // 100 + 1
+    prefixes = runs[rank < np.repeat(taken, tokens)]
+    n, length = np.ones(len(number), np.int64), np.zeros(len(number), np.int64)
+    long = np.searchsorted(number, of[first])
+    n[long], length[long] = tokens, taken
+    return number, ids.view(np.int64), n, length, prefixes.view(np.int64)
 
 
 def _lines(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
-    """(key, content, line, id, n, prefix) of every line that has a token."""
+    """(key, content, line, id, n, prefix) of every line that has a word."""
     frequency = docs.sparkSession.sparkContext.broadcast(shingle_frequencies(docs, text, WIDTH))
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.col(text).alias("text"))
 
@@ -159,9 +166,10 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and ``removed_lines``, their number.
 
-    Lines of fewer than five words always stay, and so does the first of similar
-    lines; rows that are equal in key and text keep the same lines. Null and empty
-    texts stay as they are. A column already named ``removed_lines`` is replaced.
+    A line of fewer than five words goes if an earlier line has the same words.
+    Lines without a word always stay, and so does the first of similar lines; rows
+    that are equal in key and text keep the same lines. Null and empty texts stay as
+    they are. A column already named ``removed_lines`` is replaced.
     """
     docs = docs.drop("removed_lines")
     gone = repeated_lines(docs, key, text, percent).select(F.col("key").alias("_key"), F.col("content").alias("_content"), F.col("lines").alias("_lines"))

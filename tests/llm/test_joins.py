@@ -58,7 +58,7 @@ def test_repeated_lines_equal_brute_force(spark, rows):
     for key, text, _, _ in one:
         for line in text.split("\n"):
             tokens = shingles(line)
-            if len(line.split()) >= 5:
+            if tokens:
                 want[key] += any(100 * len(tokens & s) >= 80 * len(tokens | s) for s in seen)
                 seen.append(tokens)
     got = remove_repeated_lines(spark.createDataFrame(one, SCHEMA)).collect()
@@ -68,6 +68,14 @@ def test_repeated_lines_equal_brute_force(spark, rows):
         assert len(r["text"].split("\n")) == max(1, len(texts[r["doc_id"]].split("\n")) - r["removed_lines"])
 
 
+def test_short_lines_that_repeat_are_cut(spark):
+    # Invented pages that end in the same short lines.
+    texts = ["A first page.\n\nAll rights reserved.", "all  rights reserved.\n\nA second page.\nok", "ok", "All rights\nok then"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in remove_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("\nA second page.\nok", 1), 2: ("", 1), 3: (texts[3], 0)}
+
+
 def test_mixture_meets_targets_and_repeats(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA)
     planned = plan_mixture(docs, shards=4, blocks_per_shard=8)
