@@ -24,7 +24,7 @@ from sparkmine.llm.words import byte_slices
 
 KINDS = ("email", "ip", "card", "phone")
 BATCH_BYTES = 4 << 20
-MOST_TOKENS = 14
+MOST_TOKENS = 28
 REGION_TOKENS = 60
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -35,7 +35,10 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 #: Where a disguised form may lie: a spelled-out at-sign, or digits, signs and digits.
 TRIGGER = re.compile(r"[\[(] ?at ?[\])]|@|[0-9][0-9 ().-]{5,}[0-9]", re.IGNORECASE)
-TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|\s+|[^\sA-Za-z0-9]")
+#: A spelled-out sign is one token with the space around it, so it takes no more of a span's length than the sign.
+TOKEN = re.compile(r"\s*[\[(]\s?(?:at|dot)\s?[\])]\s*|[0-9]+|[A-Za-z]+|\s+|[^\sA-Za-z0-9]", re.IGNORECASE)
+SPELLED = re.compile(r"\s*[\[(]\s?(at|dot)\s?[\])]\s*", re.IGNORECASE)
+QUAD = re.compile(r"[0-9]+(?:\s*\.\s*[0-9]+){3}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -76,34 +79,51 @@ def span_features(text: str, before: str, after: str) -> list[str]:
     letters = bool(re.search("[A-Za-z]", text))
     marked = re.search(r"[A-Za-z0-9_%+-]\s?(?:@|[\[(]\s?at\s?[\])])\s?[A-Za-z0-9-]", text, re.IGNORECASE)
     ended = re.search(r"(?:\.|\s?[\[(]\s?dot\s?[\])]\s?)[A-Za-z]{2,}$", text, re.IGNORECASE)
-    signs = set(re.sub("[A-Za-z0-9]", "", text))
+    signs = set(re.findall("(?<=[0-9])[^A-Za-z0-9]+(?=[0-9])", text))
     return [
         f"digits:{len(digits) if len(digits) < 20 else 20}:{letters}",
         f"groups:{'-'.join(str(len(g)) for g in groups[:5])}:{letters}",
         f"address:{bool(marked)}:{bool(ended)}",
         f"luhn:{len(digits) >= 12 and passes_luhn(digits)}:{letters}",
-        f"quad:{len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups)}:{''.join(sorted(signs))[:4]}:{letters}",
+        f"quad:{len(groups) == 4 and all(len(g) < 4 and int(g) < 256 for g in groups)}:{'|'.join(sorted(signs))[:8]}:{letters}",
         f"start:{'0' if text[0].isdigit() else 'a' if text[0].isalpha() else text[0]}",
         f"touches:{before.isalnum() or before in '@._-+' and before != ''}:{after.isalnum() or after in '@_-' and after != ''}",
         f"spaces:{min(4, text.count(' '))}:{letters}",
+        f"phrase:{bool(re.search(r'[A-Za-z0-9][.,;:!?]?\s+[A-Za-z]', text))}",
     ]
 
 
 def candidates(tokens: list[str]) -> list[tuple[int, int]]:
-    """Token ranges that could be personal data: bounded, not edged by space, with an at-sign or enough digits."""
+    """Token ranges that could be personal data: bounded, not edged by space, with an at-sign, enough digits or four dotted numbers."""
     out = []
+    spelled = [m[1].lower() if (m := SPELLED.fullmatch(t)) else "" for t in tokens]
     for i, first in enumerate(tokens):
-        if first.isspace() or first in ".,;:)]-!?":
+        if first.isspace() or first in ".,;:)]-!?" or spelled[i]:
             continue
-        digits, marked = 0, False
+        digits, groups, marked = 0, 0, False
         for j in range(i, min(len(tokens), i + MOST_TOKENS)):
-            digits += len(tokens[j]) if tokens[j][0].isdigit() else 0
-            marked = marked or tokens[j] == "@" or tokens[j].lower() == "at"
-            if tokens[j][0].isalnum() and (digits >= 7 or marked and j > i + 1) and digits < 25:
+            if tokens[j][0].isdigit():
+                digits, groups = digits + len(tokens[j]), groups + 1
+            if digits >= 25:
+                break
+            marked = marked or tokens[j] == "@" or spelled[j] == "at" or tokens[j].lower() == "at"
+            if tokens[j][0].isalnum() and (
+                digits >= 7 or marked and j > i + 1 or groups == 4 and QUAD.fullmatch("".join(tokens[i : j + 1]))
+            ):
                 out.append((i, j + 1))
     return out
 
 
+def surroundings(tokens: list[str], i: int, j: int) -> tuple[str, str]:
+    """The characters that a span touches; a sign that leads on to more of the same name or number counts as "_"."""
+    before, after = tokens[i - 1][-1] if i else "", tokens[j][0] if j < len(tokens) else ""
+    if i and SPELLED.fullmatch(tokens[i - 1]):
+        before = "_"
+    if j < len(tokens) and (SPELLED.fullmatch(tokens[j]) or after == "." and j + 1 < len(tokens) and tokens[j + 1][0].isalnum()):
+        after = "_"
+    return before, after
+
+
 class SpanField:
     """Semi-Markov conditional random field: a weight per kind and span feature."""
 
@@ -115,7 +135,7 @@ class SpanField:
         text = lambda i, j: "".join(tokens[i:j])
         out = []
         for i, j in candidates(tokens):
-            found = span_features(text(i, j), tokens[i - 1][-1] if i else "", tokens[j][0] if j < len(tokens) else "")
+            found = span_features(text(i, j), *surroundings(tokens, i, j))
             for kind in range(len(KINDS)):
                 out.append((i, j, kind, sum(self.weights.get((kind, f), 0.0) for f in found) - 2.0, found))
         return out
@@ -150,7 +170,7 @@ class SpanField:
         if len(self.known) > 50_000:
             self.known = {}
         for i, j in candidates(tokens):
-            span = "".join(tokens[i:j]), tokens[i - 1][-1] if i else "", tokens[j][0] if j < n else ""
+            span = "".join(tokens[i:j]), *surroundings(tokens, i, j)
             if span not in self.known:
                 found = span_features(*span)
                 each = [sum(self.weights.get((k, f), 0.0) for f in found) - 2.0 for k in range(len(KINDS))]
@@ -208,24 +228,25 @@ def made_up_lines(n: int = 400, seed: int = 8) -> list[tuple[list[str], set[tupl
         return next(body + d for d in "0123456789" if passes_luhn(body + d))
 
     def piece() -> tuple[str, int | None]:
-        kind, c = int(rng.integers(0, 8)), card()
+        kind, c = int(rng.integers(0, 9)), card()
         at, dot = pick([" (at) ", " [at] ", "(at)", "[at]", " @ "]), pick([".", " (dot) ", " [dot] ", "."])
         return {
-            0: (name() + at + name() + dot + pick(["com", "org", "net", "de"]), 0),
-            1: (" . ".join(str(rng.integers(0, 256)) for _ in range(4)), 1),
+            0: (pick(["", "", name() + pick("._-")]) + name() + at + pick(["", "", name() + dot]) + name() + dot + pick(["com", "org", "net", "de"]), 0),
+            1: (" . ".join(str(rng.integers(0, pick([10, 256]))) for _ in range(4)), 1),
             2: (pick([".", "  ", " - "]).join(c[i : i + 4] for i in range(0, 16, 4)), 2),
             3: (pick([f"({number(3)}) {number(3)}-{number(4)}", f"{number(3)}-{number(3)}-{number(4)}", f"{number(3)}.{number(3)}.{number(4)}"]), 3),
             4: (f"{number(4)}-{number(2)}-{number(2)}", None),
             5: (number(int(rng.integers(6, 14))), None),
             6: (pick([f"{number(2)}.{number(3)}.{number(3)}", f"{number(3)} {number(3)} {number(3)}"]), None),
             7: (f"{name()} (at) {number(2)} {name()}", None),
+            8: (". ".join(str(rng.integers(0, 100)) for _ in range(4)), None),
         }[kind]
 
     lines = []
     for _ in range(n):
         tokens: list[str] = []
         truth = set()
-        for part, kind in [(name() + " ", None), piece(), (pick([" ", ", ", ". "]) + name(), None)]:
+        for part, kind in [(name() + pick([" ", " ", ". ", ": "]), None), piece(), (pick([" ", ", ", ". "]) + name(), None)]:
             start = len(tokens)
             tokens += TOKEN.findall(part)
             if kind is not None:

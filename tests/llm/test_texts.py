@@ -100,3 +100,24 @@ def test_disguised_data_is_added_and_plain_data_stays(spark):
         "joe@site.org", "ann (at) site (dot) com", "(555) 123-4567",
     ]
     assert found[2]["spans"] == found[3]["spans"] == ""
+
+
+def added(text):
+    known = pii.pattern_spans(text)
+    return [(text[a:b], pii.KINDS[k]) for a, b, k in pii.trained_field().added_spans(text, known)]
+
+
+@pytest.mark.parametrize("said, kind", [
+    # Invented addresses.
+    ("john.doe (at) example (dot) com", "email"),
+    ("j.q.doe [at] mail [dot] example [dot] co [dot] uk", "email"),
+    ("ann (at) mail.example.com", "email"),
+    ("10 . 0 . 0 . 1", "ip"),
+    ("127 . 0 . 0 . 1", "ip"),
+])
+def test_long_and_short_disguised_forms_are_found_whole(said, kind):
+    assert added(f"Write to {said} today") == [(said, kind)]
+
+
+def test_numbered_steps_are_no_address():
+    assert added("steps 1. 2. 3. 4 follow") == []
