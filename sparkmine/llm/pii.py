@@ -25,7 +25,9 @@ from sparkmine.llm.words import byte_slices
 KINDS = ("email", "ip", "card", "phone")
 BATCH_BYTES = 4 << 20
 MOST_TOKENS = 28
-REGION_TOKENS = 60
+#: Characters searched on each side of a trigger, and at most at once.
+REACH = 120
+PIECE = 4000
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # Runs of digits are taken whole, so a long run is passed once.
@@ -194,28 +196,43 @@ class SpanField:
         return out[::-1]
 
     def added_spans(self, text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-        """Spans outside ``known`` ones, found in bounded stretches around each trigger."""
-        out, done, seen, at = [], 0, 0, 0
-        for m in TRIGGER.finditer(text):
-            while at < len(known) and known[at][1] <= m.start():
-                at += 1
-            if m.start() < max(done, seen) or any(k[0] < m.end() and k[1] > m.start() for k in known[at : at + 4]):
-                continue
-            low = max(done, m.start() - 60, known[at - 1][1] if at else 0)
-            high = min(len(text), m.end() + 60, known[at][0] if at < len(known) else len(text))
-            while low > done and low < m.start() and text[low - 1].isalnum() and text[low].isalnum():
-                low += 1
-            tokens = TOKEN.findall(text[low:high])[:REGION_TOKENS]
-            where = np.cumsum([0, *map(len, tokens)])
-            seen = low + int(where[-1]) - 30  # a trigger before this had its surroundings in view
-            for i, j, kind in self.best(tokens):
-                span = (low + int(where[i]), low + int(where[j]), kind)
-                if not any(k[0] < span[1] and k[1] > span[0] for k in known[max(0, at - 4) : at + 8]):
-                    out.append(span)
-                    done = span[1]
+        """Spans around the triggers of each stretch of ``text`` that ``known`` spans leave free."""
+        out, free = [], 0
+        for start, end in [*(k[:2] for k in known), (len(text), len(text))]:
+            for low, high in trigger_regions(text, free, start):
+                while low < high:
+                    stop = min(high, low + PIECE)
+                    tokens = TOKEN.findall(text[low:stop])
+                    where = np.cumsum([0, *map(len, tokens)])
+                    # A span that starts near the cut may go on behind it, so the next piece looks there again.
+                    sure = stop if stop == high else stop - 2 * REACH
+                    after = sure
+                    for i, j, kind in self.best(tokens):
+                        if low + where[i] < sure:
+                            out.append((low + int(where[i]), low + int(where[j]), kind))
+                            after = max(sure, out[-1][1])
+                    low = after
+                    while low < high and text[low - 1].isalnum() and text[low].isalnum():
+                        low += 1
+            free = max(free, end)
         return out
 
 
+def trigger_regions(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The surroundings of all triggers between two places, joined where they meet."""
+    low = high = None
+    for m in TRIGGER.finditer(text, start, end) if start < end else ():
+        a, b = max(start, m.start() - REACH), min(end, m.end() + REACH)
+        while start < a < m.start() and text[a - 1].isalnum() and text[a].isalnum():
+            a += 1
+        if high is not None and a > high:
+            yield low, high
+            low = None
+        low, high = a if low is None else low, b
+    if high is not None:
+        yield low, high
+
+
 def made_up_lines(n: int = 400, seed: int = 8) -> list[tuple[list[str], set[tuple[int, int, int]]]]:
     """Invented lines with disguised personal data and with harmless numbers, as tokens with true spans."""
     rng = np.random.default_rng(seed)

@@ -121,3 +121,11 @@ def test_long_and_short_disguised_forms_are_found_whole(said, kind):
 
 def test_numbered_steps_are_no_address():
     assert added("steps 1. 2. 3. 4 follow") == []
+
+
+def test_numbers_beside_plain_data_are_found():
+    # Invented numbers, some in a long table row.
+    assert added("555-123-4567 192.168.0.1") == [("555-123-4567", "phone")]
+    assert added("10.0.0.1 (555) 123-4567 10.0.0.2 555.123.4567") == [("(555) 123-4567", "phone"), ("555.123.4567", "phone")]
+    assert added("555-123-4567 192.168.0.1, " * 500) == [("555-123-4567", "phone")] * 500
+    assert added("call 555-123-4567, " * 700) == [("555-123-4567", "phone")] * 700
