@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.words import byte_slices
@@ -23,6 +23,7 @@ HIDDEN = 8
 ROWS = 2048
 BATCH_BYTES = 2 << 20
 SAMPLE_DOCUMENTS = 4000
+SAMPLE_PARTS = 32
 WINDOWS_PER_DOCUMENT = 3
 EPOCHS = 6
 LEAST_STEPS = 280
@@ -157,16 +158,24 @@ class ByteGru:
 
 
 def train_language_model(labelled: DataFrame, text: str, lang: str, sample: int = SAMPLE_DOCUMENTS) -> ByteGru | None:
-    """A network trained on windows of at most ``sample`` documents; None without labelled text."""
+    """A network trained on windows of at most ``sample`` different texts; None without labelled text.
+
+    Languages take turns until the sample is full, so a rare one enters with all
+    its texts and a frequent one fills what is left.
+    """
     size = F.greatest(F.length(text) - WINDOW, F.lit(0))
     cut = [F.substring(text, (size * F.lit((i + 0.5) / WINDOWS_PER_DOCUMENT)).cast("int") + 1, F.lit(WINDOW)) for i in range(WINDOWS_PER_DOCUMENT)]
-    rows = (
+    different = (
         labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
         .select(F.col(lang).alias("lang"), F.array(*cut).alias("cut"), F.xxhash64(text).alias("place"))
-        .orderBy("place", "lang")
-        .limit(sample)
-        .collect()
+        .groupBy("lang", "place")
+        .agg(F.min("cut").alias("cut"))
     )
+    # Each language is first cut down in parts, so no task gets all texts of one language.
+    part = Window.partitionBy("lang", F.pmod("place", F.lit(SAMPLE_PARTS))).orderBy("place")
+    few = different.withColumn("turn", F.row_number().over(part)).where(F.col("turn") <= -(-sample // SAMPLE_PARTS))
+    turns = few.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("turn", "place")))
+    rows = turns.orderBy("turn", "place", "lang").limit(sample).select("lang", "cut").collect()
     if not rows:
         return None
     classes = sorted({r["lang"] for r in rows})

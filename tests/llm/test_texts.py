@@ -66,6 +66,14 @@ def test_language_of_unseen_texts(spark):
         assert r["lang_pred"] == r["lang"] and 0 <= r["lang_score"] <= 1
 
 
+def test_copies_leave_room_for_a_rare_language(spark):
+    # Two invented languages; most texts of the first are one text, and its other texts are many.
+    common = ["lana mola sana"] * 300 + [f"lana mola sana {i}" for i in range(300)]
+    rows = [(t, "a") for t in common] + [(f"krit pritz rekk {i}", "b") for i in range(3)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    assert language.train_language_model(docs, "text", "lang", sample=8).classes == ["a", "b"]
+
+
 def test_toxicity_tolerates_inserted_characters():
     # Made-up sentences; "blorg" and "snarfit" play the insults.
     calm = [f"the {a} {b} near the house was {c} today" for a in ("old", "red", "tall", "odd") for b in ("tree", "door", "bird")
