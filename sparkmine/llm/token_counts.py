@@ -3,7 +3,7 @@
 The tokenizer runs in batches inside Arrow functions that return lengths only.
 Texts are cut at white space, where a tokenizer that drops white space cannot
 join anything, so the parts of a text count independently: frequent parts are
-looked up, and the others of a text are encoded together.
+looked up, and the others of a text are encoded together in pieces of bounded size.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ BATCH_BYTES = 4 << 20
 KNOWN_PARTS = 200_000
 WORTH_KNOWING = 3
 TOKEN_LIMIT = 2048
+PIECE = 1 << 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,6 +31,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def pieces(text: str) -> Iterator[str]:
+    """``text`` cut at spaces into pieces of at most ``PIECE`` characters; a longer word stays whole."""
+    start = 0
+    while len(text) - start > PIECE:
+        end = text.rfind(" ", start, start + PIECE + 1)
+        end = end if end >= 0 else text.find(" ", start + PIECE)
+        if end < 0:
+            break
+        yield text[start:end]
+        start = end + 1
+    yield text[start:]
+
+
 class PartCounter:
     """Counts tokens part by part and remembers the count of frequent parts."""
 
@@ -45,6 +59,21 @@ class PartCounter:
     def _lengths(self, texts: list[str]) -> list[int]:
         return [len(x) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _total_lengths(self, texts: list[str]) -> list[int]:
+        """Tokens of each text; what is encoded at once is bounded however long a text is."""
+        total, held, size = [0] * len(texts), [], 0
+        for i, t in enumerate(texts):
+            for piece in pieces(t):
+                held.append((i, piece))
+                size += len(piece)
+                if size >= BATCH_BYTES:
+                    for (k, _), n in zip(held, self._lengths([p for _, p in held])):
+                        total[k] += n
+                    held, size = [], 0
+        for (k, _), n in zip(held, self._lengths([p for _, p in held])):
+            total[k] += n
+        return total
+
     def count(self, texts: list[str | None]) -> list[int]:
         parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
         known = self.known
@@ -52,7 +81,7 @@ class PartCounter:
             seen = Counter(p for some in parts for p in some if p not in known)
             often = [p for p, n in seen.items() if n >= WORTH_KNOWING]
             known.update(zip(often, self._lengths(often)))
-        rest = self._lengths([" ".join([p for p in some if p not in known]) for some in parts])
+        rest = self._total_lengths([" ".join([p for p in some if p not in known]) for some in parts])
         return [n + sum([known[p] for p in some if p in known]) for n, some in zip(rest, parts)]
 
 

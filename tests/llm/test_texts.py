@@ -36,6 +36,15 @@ def test_counts_equal_the_library(spark, definition, library):
     assert got == {i: len(library.encode(t or "", add_special_tokens=False)) for i, t in enumerate(ODD_TEXTS)}
 
 
+def test_long_texts_are_encoded_in_pieces(definition, library, monkeypatch):
+    counter, sizes = token_counts.PartCounter(definition), []
+    encode = counter._lengths
+    monkeypatch.setattr(counter, "_lengths", lambda some: sizes.extend(map(len, some)) or encode(some))
+    long = " ".join(f"w{i}" for i in range(60_000))
+    assert counter.count([long, "a b", None]) == [len(library.encode(t, add_special_tokens=False)) for t in (long, "a b", "")]
+    assert max(sizes) <= 1 << 16
+
+
 def test_encoding_and_decoding_equal_the_library(spark, definition, library):
     both = bpe.decode_tokens(bpe.encode_texts(texts(spark), definition), definition)
     for r in both.collect():
