@@ -74,7 +74,7 @@ def gram_pairs(heads: np.ndarray, tails: np.ndarray, row: np.ndarray, low: np.nd
     while len(row):
         middle = low + (high - low + 1) // 2
         row, low, high = np.tile(row, 2), np.concatenate([low, middle]), np.concatenate([middle, high])
-        place = np.uint64(size) * _STEP + low.astype(np.uint64)
+        place = (low + (size << 32)).astype(np.uint64)
         key = mix(heads[row, low] * _STEP + mix(tails[row, size - high] + place))
         split = (high - low > 1) & frequent(key)
         yield row[~split], low[~split], high[~split], key[~split]
