@@ -5,21 +5,25 @@ null list is empty and every row is one basket. The support of an itemset is
 the number of baskets whose item set contains it. Itemsets are sorted
 ``array<bigint>`` columns with their ``size``.
 
-Support counting enumerates each basket's subsets of the wanted size inside the
-row and counts them with partial aggregation, after restricting the basket to
-items that can still be frequent. Baskets too wide to enumerate are counted
+Candidates that fit one prefix tree are counted in a single pass that shuffles
+only counts (``itemtree``). Beyond that size, each basket's subsets are enumerated
+inside the row and counted with partial aggregation, after restricting the basket
+to items that can still be frequent. Baskets too wide to enumerate are counted
 exactly another way: joined to the candidates on the candidate's rarest item,
 then checked for containment.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.subsets import k_subsets, largest_enumerable, pair_structs
+from sparkmine.operators.itemtree import TREE_LIMIT, larger_candidates, tree_supports
 from sparkmine.session import materialize
 
 # Most subsets one basket may enumerate for one level before it is counted by join.
@@ -165,6 +169,32 @@ def count_candidates(
     )
 
 
+def count_itemsets(sets: DataFrame, candidates: DataFrame, tree_limit: int = TREE_LIMIT) -> DataFrame:
+    """(items, size, support) of candidate ``items`` arrays of any sizes, zeros included."""
+    spark = sets.sparkSession
+    candidates = materialize(candidates.select("items").distinct())
+    if candidates.count() <= tree_limit:
+        wanted = [tuple(r) for r in candidates.toArrow()["items"].to_pylist()]
+        return _itemset_table(spark, tree_supports(sets, {None: wanted}))
+    sizes = sorted(r["size"] for r in candidates.select(F.size("items").alias("size")).distinct().collect())
+    supports = materialize(item_support(sets))
+    n_items = supports.count()
+    parts = [
+        count_candidates(sets, candidates.where(F.size("items") == k), k, supports=supports, n_items=n_items)
+        .select("items", F.lit(k).cast("int").alias("size"), "support")
+        for k in sizes
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _itemset_table(spark: SparkSession, found: dict, group: str | None = None) -> DataFrame:
+    """(group?, items, size, support) rows of {group value: {itemset: support}}; ``group`` gives name and type."""
+    rows = [
+        (*([key] if group else []), list(items), len(items), support) for key, of_key in found.items() for items, support in of_key.items()
+    ]
+    return spark.createDataFrame(rows, (f"{group}, " if group else "") + "items array<bigint>, size int, support bigint")
+
+
 def _next_candidates(frequent: DataFrame, k: int, keys: list[str]) -> DataFrame:
     """Size k+1 candidates from frequent k-sets: join on the shared prefix, prune by subsets."""
     prefixed = frequent.select(*keys, "items", F.slice("items", 1, k - 1).alias("_prefix"), F.get("items", k - 1).alias("_last"))
@@ -199,41 +229,57 @@ def apriori(
     min_counts: DataFrame,
     group: str | None = None,
     max_size: int | None = None,
+    tree_limit: int = TREE_LIMIT,
 ) -> DataFrame:
     """Level-wise frequent itemsets: (group?, items, size, support).
 
     ``min_counts`` holds (group?, min_count); an itemset is frequent in its
-    group when its support there is at least ``min_count``. Each level is
-    written to the checkpoint folder, so the plan stays one level deep.
+    group when its support there is at least ``min_count``. A level of at most
+    ``tree_limit`` candidates is counted through one prefix tree; larger ones are
+    joined and counted as tables, each written to the checkpoint folder.
     """
     keys = [group] if group else []
     if not group:
         min_counts = min_counts.select("min_count")
     supports = materialize(item_support(sets, group))
-    n_items = supports.select("item").distinct().count()
 
     def keep(df: DataFrame) -> DataFrame:
         joined = df.join(F.broadcast(min_counts), keys, "inner") if keys else df.crossJoin(F.broadcast(min_counts))
         return joined.where(F.col("support") >= F.col("min_count")).drop("min_count")
 
-    level = materialize(
-        keep(supports).select(*keys, F.array("item").alias("items"), "support")
-    )
+    level = materialize(keep(supports.withColumn("items", F.array("item"))).select(*keys, "items", "support"))
     levels = [level.withColumn("size", F.lit(1))]
-    k = 1
+    n_items, k = None, 1
+    in_tree = level.count() <= tree_limit
+    if in_tree:
+        value = (lambda row: row[group]) if group else (lambda row: None)
+        known = defaultdict(list)
+        for row in level.toArrow().to_pylist():
+            known[value(row)].append(tuple(row["items"]))
+        used = min_counts.join(level.select(group).distinct(), group) if group else min_counts
+        least = {value(row): row["min_count"] for row in used.toArrow().to_pylist()}
     while max_size is None or k < max_size:
-        # An empty level yields no candidates, which ends the loop below.
-        cand = _next_candidates(level.select(*keys, "items"), k, keys)
-        cand = materialize(cand)
-        if cand.isEmpty():
-            break
-        k += 1
-        counted = count_candidates(sets, cand, k, group, supports, n_items)
-        level = materialize(keep(counted))
+        if in_tree:
+            wanted = {key: larger_candidates(itemsets, tree_limit) for key, itemsets in known.items()}
+            in_tree = None not in wanted.values() and sum(map(len, wanted.values())) <= tree_limit
+        if in_tree:
+            if not any(wanted.values()):
+                break
+            counted = tree_supports(sets, wanted, group)
+            found = {key: {s: n for s, n in of_key.items() if n >= least[key]} for key, of_key in counted.items()}
+            known = {key: list(of_key) for key, of_key in found.items()}
+            level = _itemset_table(sets.sparkSession, found, f"{group} {dict(sets.dtypes)[group]}" if group else None)
+            k += 1
+        else:
+            # An empty level yields no candidates, which ends the loop.
+            cand = materialize(_next_candidates(level.select(*keys, "items"), k, keys))
+            if cand.isEmpty():
+                break
+            k += 1
+            n_items = n_items or supports.select("item").distinct().count()
+            level = materialize(keep(count_candidates(sets, cand, k, group, supports, n_items)))
         levels.append(level.withColumn("size", F.lit(k)))
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
+    out = reduce(DataFrame.unionByName, levels)
     return out.select(*keys, "items", F.col("size").cast("int").alias("size"), "support")
 
 
@@ -407,19 +453,7 @@ def son_candidates(sets: DataFrame, ratio, chunks: int = 2) -> DataFrame:
 
 def son(sets: DataFrame, ratio, chunks: int = 2) -> DataFrame:
     """(items, size, support): SON's candidates counted over all baskets, kept at T."""
-    cand = materialize(son_candidates(sets, ratio, chunks))
+    counted = count_itemsets(sets, son_candidates(sets, ratio, chunks))
     threshold = basket_count(sets).select(floor_min_count(F.col("n"), ratio).alias("min_count"))
-    sizes = [r["size"] for r in cand.select("size").distinct().collect()]
-    supports = materialize(item_support(sets))
-    n_items = supports.count()
-    parts = []
-    for k in sorted(sizes):
-        counted = count_candidates(sets, cand.where(F.col("size") == k).select("items"), k, supports=supports, n_items=n_items)
-        parts.append(counted.withColumn("size", F.lit(k)))
-    if not parts:
-        return cand.select("items", "size", F.lit(0).cast("bigint").alias("support")).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.crossJoin(F.broadcast(threshold)).where(F.col("support") >= F.col("min_count"))
-    return out.select("items", F.col("size").cast("int").alias("size"), "support")
+    frequent = counted.crossJoin(F.broadcast(threshold)).where(F.col("support") >= F.col("min_count"))
+    return frequent.select("items", "size", "support")

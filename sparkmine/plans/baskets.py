@@ -15,7 +15,7 @@ from sparkmine.operators.itemsets import (
     PCY,
     apriori,
     basket_count,
-    count_candidates,
+    count_itemsets,
     floor_min_count,
     item_occurrences,
     item_sets,
@@ -133,13 +133,7 @@ def run_pcy(spark: SparkSession, baskets_path: str, a: int, b: int, n_buckets: i
 def itemset_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """(items, size, support) for each distinct item set of a basket with 2 to 4 items."""
     sets = materialize(basket_sets(spark, data_dir).select("items"))
-    cands = materialize(sets.where(F.size("items").between(2, 4)).select("items").distinct())
-    supports = materialize(item_support(sets))
-    parts = []
-    for k in (2, 3, 4):
-        counted = count_candidates(sets, cands.where(F.size("items") == k), k, supports=supports)
-        parts.append(counted.withColumn("size", F.lit(k).cast("int")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2]).select("items", "size", "support")
+    return count_itemsets(sets, sets.where(F.size("items").between(2, 4)))
 
 
 def apriori_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

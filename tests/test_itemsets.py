@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.operators.itemsets import PCY, apriori, count_candidates, item_sets, son
+from sparkmine.operators.itemsets import PCY, apriori, count_candidates, count_itemsets, item_sets, son
+from sparkmine.operators.itemtree import larger_candidates
 from sparkmine.plans import baskets as B
 from tests.helpers import assert_matches_sql, read_parts
 
@@ -91,8 +92,9 @@ def test_apriori_and_son_match_brute_force(spark, seed):
     df = spark.createDataFrame([(i, b) for i, b in enumerate(baskets)], "basket_id bigint, items array<bigint>")
     sets = item_sets(df, keep=("basket_id",))
     mins = spark.createDataFrame([(6,)], "min_count bigint")
-    got = {tuple(r["items"]): r["support"] for r in apriori(sets.select("items"), mins).collect()}
-    assert got == want
+    for tree_limit in (500_000, 20, 0):  # all levels in a tree, the small ones, none
+        got = {tuple(r["items"]): r["support"] for r in apriori(sets.select("items"), mins, tree_limit=tree_limit).collect()}
+        assert got == want
     ratio = 6 / len(baskets)
     got_son = {tuple(r["items"]): r["support"] for r in son(sets, ratio, chunks=3).collect()}
     t = max(1, int(len(baskets) * ratio))
@@ -108,6 +110,22 @@ def test_count_candidates_counts_wide_baskets_exactly(spark):
     assert got == {(1, 2, 3): 3, (2, 3, 50): 2, (7, 8, 200): 0}
 
 
+@pytest.mark.parametrize("tree_limit", [500_000, 0])
+def test_count_itemsets_of_all_sizes(spark, tree_limit):
+    rnd = random.Random(3)
+    baskets = [sorted(rnd.sample(range(-5, 30), rnd.randint(0, 12))) for _ in range(500)] + [list(range(-5, 200))]
+    wanted = {tuple(sorted(rnd.sample(range(-5, 32), rnd.randint(1, 4)))) for _ in range(200)} | {(500,), (1, 500)}
+    sets = spark.createDataFrame([(b,) for b in baskets], "items array<bigint>").repartition(3)
+    candidates = spark.createDataFrame([(list(c),) for c in wanted], "items array<bigint>")
+    got = {tuple(r["items"]): (r["size"], r["support"]) for r in count_itemsets(sets, candidates, tree_limit).collect()}
+    assert got == {c: (len(c), sum(set(c) <= set(b) for b in baskets)) for c in wanted}
+
+
+def test_larger_candidates_need_all_their_subsets():
+    assert larger_candidates([(1, 2), (1, 3), (2, 3), (2, 4)], 10) == [(1, 2, 3)]
+    assert larger_candidates([(i,) for i in range(10)], 44) is None
+
+
 def test_store_itemsets_match_brute_force_with_repeated_rows(spark):
     from itertools import combinations
 
