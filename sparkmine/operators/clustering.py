@@ -1,10 +1,11 @@
 """CURE clustering: single link on a sample, scattered representatives, assignment.
 
 Distances are squared Euclidean. Single link with k clusters is the minimum
-spanning forest of the sample without its k - 1 heaviest edges; the tree is
-grown by Borůvka rounds (every cluster picks its lightest outgoing edge, ties
-broken by (d2, smaller id, larger id)), each merge found with the distributed
-connected-components operator. Representatives are chosen farthest-first for
+spanning tree of the sample without its k - 1 heaviest edges, ties broken by
+(d2, smaller id, larger id). Trees of pairs of point blocks hold all its edges;
+what they leave is merged in one task, or beyond ``MERGED_EDGES`` by Borůvka
+rounds over tables (every cluster picks its lightest outgoing edge, and the
+connected-components operator finds the merges). Representatives are chosen farthest-first for
 all clusters at once, and every point of the full data is assigned by a
 broadcast of the few shrunk representatives, so the full data never shuffles
 for the assignment.
@@ -14,15 +15,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.vectors import squared_distance
 from sparkmine.operators.components import connected_components
+from sparkmine.operators.spanning import BLOCK_POINTS, cut_tree, distances_between, forest_of_block_pairs
 from sparkmine.session import materialize
 
 # Largest sample shipped whole to every task when pairing points.
 BROADCAST_POINTS_LIMIT = 200_000
+# Most points and candidate edges of the spanning tree that one task merges.
+MERGED_EDGES = 2_000_000
 
 
 def distinct_points(points: DataFrame) -> DataFrame:
@@ -83,12 +90,13 @@ def minimum_spanning_forest(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 @dataclass
 class SingleLink:
-    members: DataFrame  # (point_id, cluster)
-    kept: DataFrame  # (i, j, d2) spanning-forest edges inside clusters
-    pairs: DataFrame  # (i, j, d2) all sample pairs
+    members: DataFrame  # (point_id, coords, cluster)
+    kept: DataFrame  # (i, j, d2) spanning-tree edges inside clusters
 
 
-def single_link(sample: DataFrame, k: int, dim: int) -> SingleLink:
+def single_link(
+    sample: DataFrame, k: int, dim: int, block_points: int = BLOCK_POINTS, merged_edges: int = MERGED_EDGES
+) -> SingleLink:
     """Single-link clusters of ``sample`` (point_id, coords) down to k clusters.
 
     Numbered from 0: one-point clusters first by point_id, then the others by
@@ -96,9 +104,32 @@ def single_link(sample: DataFrame, k: int, dim: int) -> SingleLink:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    pairs = materialize(pairwise_distances(sample, dim))
+    edges = materialize(forest_of_block_pairs(sample, block_points))
+    if edges.count() + sample.count() > merged_edges:
+        return _cut_by_tables(sample, edges, k)
+
+    def merge(table: pa.Table) -> pa.Table:
+        """Members as (point_id, cluster), kept edges as (i, j, d2)."""
+        single = table["j"].is_null()
+        points, links = table.filter(single), table.filter(pc.invert(single))
+        ids, (i, j, d2) = points["i"].to_numpy(), (links[c].to_numpy() for c in ("i", "j", "d2"))
+        cluster, kept = cut_tree(ids, i, j, d2, k)
+        none = pa.nulls(len(ids), pa.int64()), pa.nulls(len(ids), pa.float64()), pa.nulls(len(kept), pa.int32())
+        return pa.table({
+            "i": np.concatenate([ids, i[kept]]), "j": pa.concat_arrays([none[0], pa.array(j[kept])]),
+            "d2": pa.concat_arrays([none[1], pa.array(d2[kept])]), "cluster": pa.concat_arrays([pa.array(cluster), none[2]]),
+        })
+
+    points = sample.select(F.col("point_id").alias("i"), F.lit(None).cast("long").alias("j"), F.lit(None).cast("double").alias("d2"))
+    found = materialize(points.unionByName(edges).groupBy().applyInArrow(merge, "i long, j long, d2 double, cluster int"))
+    members = found.where("j IS NULL").select(F.col("i").alias("point_id"), "cluster")
+    return SingleLink(materialize(sample.join(members, "point_id")), found.where("j IS NOT NULL").select("i", "j", "d2"))
+
+
+def _cut_by_tables(sample: DataFrame, edges: DataFrame, k: int) -> SingleLink:
+    """Single link where the candidate edges are too many for one task."""
     nodes = sample.select(F.col("point_id").alias("node"))
-    tree = minimum_spanning_forest(nodes, pairs)
+    tree = minimum_spanning_forest(nodes, edges)
     heaviest = tree.orderBy(F.desc("d2"), F.desc("i"), F.desc("j")).limit(k - 1)
     kept = materialize(tree.join(heaviest, ["i", "j"], "left_anti"))
     comps = connected_components(nodes, kept.select(F.col("i").alias("src"), F.col("j").alias("dst")))
@@ -114,18 +145,12 @@ def single_link(sample: DataFrame, k: int, dim: int) -> SingleLink:
         .select("component", (F.row_number().over(order) - 1).cast("int").alias("cluster"))
     )
     members = comps.join(F.broadcast(numbering), "component").select(F.col("node").alias("point_id"), "cluster")
-    return SingleLink(materialize(members), kept, pairs)
+    return SingleLink(materialize(sample.join(members, "point_id")), kept)
 
 
-def cluster_min_distances(result: SingleLink) -> DataFrame:
+def cluster_min_distances(result: SingleLink, block_points: int = BLOCK_POINTS) -> DataFrame:
     """(a, b, d2): smallest point-to-point distance between clusters a < b."""
-    m = result.members
-    joined = (
-        result.pairs.join(m.select(F.col("point_id").alias("i"), F.col("cluster").alias("ca")), "i")
-        .join(m.select(F.col("point_id").alias("j"), F.col("cluster").alias("cb")), "j")
-        .where(F.col("ca") != F.col("cb"))
-    )
-    return joined.groupBy(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b")).agg(F.min("d2").alias("d2"))
+    return distances_between(result.members, block_points)
 
 
 def centroids(members: DataFrame, dim: int) -> DataFrame:
@@ -212,7 +237,7 @@ def cure(points: DataFrame, sample: DataFrame, k: int = 3, n: int = 4, alpha: fl
     sample = materialize(sample.select("point_id", "coords"))
     dim = dimension(sample)
     sl = single_link(sample, k, dim)
-    members = materialize(sample.join(sl.members, "point_id"))
+    members = sl.members
     cents = materialize(centroids(members, dim))
     reps = representatives(members, n, dim)
     shrunk = materialize(shrink(reps, cents, alpha, dim))

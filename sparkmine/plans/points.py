@@ -44,7 +44,7 @@ def sample_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_link_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """(point_id, cluster): single link on the sample down to three clusters."""
     s = sample_points(spark, data_dir)
-    return single_link(s, K, dimension(s)).members
+    return single_link(s, K, dimension(s)).members.select("point_id", "cluster")
 
 
 def cluster_min_distances(spark: SparkSession, data_dir: str) -> DataFrame:

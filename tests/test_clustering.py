@@ -4,9 +4,9 @@ import duckdb
 import numpy as np
 import pytest
 
-from sparkmine.operators.clustering import cure, single_link
+from sparkmine.operators.clustering import cluster_min_distances, cure, single_link
 from sparkmine.plans import points as P
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, read_parts
 
 
 def test_pair_distances_match_sql(spark, sf001):
@@ -70,7 +70,7 @@ def test_cure_matches_brute_force(spark, data_root, folder):
     label, reps, assign = _brute(d)
     pts = P.all_points(spark, d)
     result = cure(pts, pts.where("in_sample"), 3, 4, 0.2)
-    assert {r[0]: r[1] for r in result.single_link.members.collect()} == label
+    assert {r["point_id"]: r["cluster"] for r in result.single_link.members.collect()} == label
     got_reps = {}
     for r in sorted(result.representatives.collect(), key=lambda r: (r["cluster"], r["ordinal"])):
         got_reps.setdefault(r["cluster"], []).append(r["point_id"])
@@ -82,7 +82,7 @@ def test_single_link_hand_case(spark):
     rows = [(1, [0.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 2.0]), (4, [10.0, 10.0]), (5, [10.0, 11.5])]
     pts = spark.createDataFrame(rows, "point_id bigint, coords array<double>")
     result = cure(pts, pts, k=2, n=2, alpha=0.2)
-    members = {r[0]: r[1] for r in result.single_link.members.collect()}
+    members = {r["point_id"]: r["cluster"] for r in result.single_link.members.collect()}
     assert members == {1: 1, 2: 1, 3: 1, 4: 0, 5: 0}
     shrunk = {(r["cluster"], r["ordinal"]): r["coords"] for r in result.shrunk.collect()}
     assert shrunk[(0, 1)] == pytest.approx([10.0, 10.15])
@@ -91,11 +91,37 @@ def test_single_link_hand_case(spark):
     assert shrunk[(1, 2)] == pytest.approx([1 / 15, 26 / 15])
 
 
-def test_cluster_min_distances_bound_kept_edges(spark, sf001):
-    s = P.sample_points(spark, sf001)
-    result = single_link(s, 3, 2)
-    from sparkmine.operators.clustering import cluster_min_distances
-
-    heaviest = result.kept.agg({"d2": "max"}).first()[0]
-    for row in cluster_min_distances(result).collect():
-        assert row["d2"] >= heaviest
+@pytest.mark.parametrize("folder,block_points,merged_edges", [("sf0.01", 2048, 10**6), ("sf0.01", 3, 10**6), ("sf0.001", 4, 0)])
+def test_single_link_and_distances_over_blocks(spark, data_root, folder, block_points, merged_edges):
+    d = os.path.join(data_root, folder)
+    label, _, _ = _brute(d)
+    sample = P.sample_points(spark, d)
+    result = single_link(sample, 3, 2, block_points, merged_edges)
+    members = result.members.collect()
+    assert {r["point_id"]: r["cluster"] for r in members} == label
+    want = {}
+    for r in members:
+        for q in members:
+            if r["cluster"] < q["cluster"]:
+                d2 = sum((x - y) ** 2 for x, y in zip(r["coords"], q["coords"]))
+                key = r["cluster"], q["cluster"]
+                want[key] = min(want.get(key, d2), d2)
+    got = {(r["a"], r["b"]): r["d2"] for r in cluster_min_distances(result, block_points).collect()}
+    assert got == pytest.approx(want)
+
+
+def test_equal_distances_go_by_point_ids(spark):
+    # A square grid, where most distances are equal.
+    rows = [(7 * i % 25, [float(i % 5), float(i // 5)]) for i in range(25)]
+    sample = spark.createDataFrame(rows, "point_id bigint, coords array<double>")
+    whole, parts = (single_link(sample, 4, 2, block_points) for block_points in (100, 2))
+    assert sorted(map(tuple, whole.kept.collect())) == sorted(map(tuple, parts.kept.collect()))
+
+
+def test_assignments_file(spark, scratch):
+    points = [os.path.join(scratch, name) for name in ("sample.txt", "full.txt")]
+    for path, lines in zip(points, (["0,0", "0,1", "9,9"], ["0,0.5", "8,9", "0,0"])):
+        with open(path, "w") as f:
+            f.write("\n".join(lines))
+    P.run_cure(spark, *points, 2, 1, 0.0, os.path.join(scratch, "out"))
+    assert sorted(read_parts(os.path.join(scratch, "out"))) == ["0.0,0.0,1", "0.0,0.5,1", "8.0,9.0,0"]
