@@ -4,7 +4,9 @@ Edges are kept as (hi, lo) pairs with hi > lo. Large-star links every larger
 neighbour of a node to the node's smallest neighbour; small-star links every
 node and its smaller neighbours to the smallest of them. The edge set shrinks
 to stars around each component's smallest node in O(log^2 n) rounds, with only
-joins and grouped minimums: no node ever gathers its whole neighbourhood.
+joins and grouped minimums: no node ever gathers its whole neighbourhood. The
+minimum of a node with a large share of all edges, such as the centre of a big
+component, is sent to the edges instead of the edges to it.
 """
 
 from __future__ import annotations
@@ -15,6 +17,22 @@ from pyspark.sql import functions as F
 from sparkmine.session import materialize
 
 
+# A node with more than one in HOT_SHARE edges is hot; there can't be more than HOT_SHARE of them.
+HOT_SHARE = 1000
+
+
+def join_minimums(e: DataFrame, end: str, minimums: DataFrame, edges: int) -> DataFrame:
+    """The ``edges`` rows of ``e`` with ``m`` of their node in column ``end``.
+
+    ``minimums`` holds (node, m, n), n being the number of edges with that end.
+    """
+    rows = minimums.withColumnRenamed("node", end)
+    hot = F.broadcast(rows.where(F.col("n") * HOT_SHARE > edges).select(end, "m"))
+    tried = e.join(hot, end, "left")
+    rest = tried.where("m IS NULL").drop("m").join(rows.select(end, "m"), end)
+    return tried.where("m IS NOT NULL").unionByName(rest)
+
+
 def _digest(e: DataFrame) -> tuple:
     """Count and hash sum of an edge set; equal digests mean that a round changed nothing."""
     h = F.xxhash64("hi", "lo")
@@ -29,23 +47,18 @@ def _as_pairs(edges: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    both = e.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
-        e.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
-    )
-    mins = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
-    return e.join(mins, e["lo"] == mins["u"]).select(F.col("hi"), F.col("m").alias("lo")).distinct()
+def _large_star(e: DataFrame, edges: int) -> DataFrame:
+    ends = lambda node, other, low: e.select(F.col(node).alias("node"), F.col(other).alias("v"), F.lit(low).alias("low"))
+    both = ends("hi", "lo", 0).unionByName(ends("lo", "hi", 1))
+    minimums = both.groupBy("node").agg(F.least("node", F.min("v")).alias("m"), F.sum("low").alias("n"))
+    return join_minimums(e, "lo", minimums, edges).select("hi", F.col("m").alias("lo")).distinct()
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("hi").agg(F.min("lo").alias("m"))
-    spokes = (
-        e.join(mins, "hi")
-        .where(F.col("lo") != F.col("m"))
-        .select(F.greatest("lo", "m").alias("hi"), F.least("lo", "m").alias("lo"))
-    )
-    centers = mins.select("hi", F.col("m").alias("lo"))
-    return spokes.unionByName(centers).distinct()
+def _small_star(e: DataFrame, edges: int) -> DataFrame:
+    minimums = e.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("n"))
+    spokes = join_minimums(e, "hi", minimums, edges).where(F.col("lo") != F.col("m"))
+    spokes = spokes.select(F.greatest("lo", "m").alias("hi"), F.least("lo", "m").alias("lo"))
+    return spokes.unionByName(minimums.select(F.col("node").alias("hi"), F.col("m").alias("lo"))).distinct()
 
 
 def connected_components(
@@ -60,7 +73,7 @@ def connected_components(
     e = materialize(_as_pairs(edges, src, dst))
     before = _digest(e)
     for _ in range(max_rounds):
-        e = materialize(_small_star(_large_star(e)))
+        e = materialize(_small_star(_large_star(e, before[0]), before[0]))
         after = _digest(e)
         if after == before:
             break

@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.operators.components import connected_components
+from sparkmine.operators.components import connected_components, join_minimums
 from sparkmine.operators.graph import HITS, PageRank
 from sparkmine.operators.spectral import bisect, fiedler_vector, spectral_communities
 from sparkmine.plans import friends as FR
 from sparkmine.plans import links as L
+from sparkmine.session import materialize
 from tests.helpers import assert_matches_sql
 
 LINK_CASES = [
@@ -235,3 +236,20 @@ def test_disconnected_bisection_takes_largest_component(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (5, 6)], "src bigint, dst bigint")
     sides = {r["node"]: r["larger"] for r in bisect(nodes, edges).collect()}
     assert sides == {1: True, 2: True, 3: True, 4: True, 5: False, 6: False, 7: False}
+
+
+def test_centre_of_a_big_component_does_not_fill_one_task(spark):
+    # A star that holds nine tenths of all edges, and a long path.
+    edges = spark.range(1, 9001).selectExpr("0L AS lo", "id AS hi").unionByName(spark.range(10_000, 11_000).selectExpr("id AS lo", "id + 1 AS hi"))
+    edges = materialize(edges.repartition(8))
+    minimums = edges.groupBy(F.col("lo").alias("node")).agg(F.min("lo").alias("m"), F.count(F.lit(1)).alias("n"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_minimums(edges, "lo", minimums, 10_000)
+        per_task = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert per_task[1] == 10_000 and per_task[0] < 2_500
+    found = connected_components(edges.selectExpr("hi AS node"), edges, src="lo", dst="hi")
+    assert {(r["component"], r["count"]) for r in found.groupBy("component").count().collect()} == {(0, 9000), (10_000, 1000)}
