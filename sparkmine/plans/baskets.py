@@ -23,7 +23,8 @@ from sparkmine.operators.itemsets import (
     son,
     son_candidates,
 )
-from sparkmine.session import materialize
+from sparkmine.operators.rules import association_rules, recommend
+from sparkmine.session import materialize, scratch_path
 from sparkmine.sources.sinks import write_itemsets
 from sparkmine.sources.tables import table
 
@@ -35,6 +36,8 @@ PCY_RATIO = 0.02
 APRIORI_RATIO = 0.02
 SON_RATIO = 0.01
 SON_CHUNKS = 2
+RULES_RATIO = 0.01
+LEAST_CONFIDENCE = 0.5
 
 
 def basket_sets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +199,25 @@ def son_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return son(sets, SON_RATIO, SON_CHUNKS)
 
 
+def _rules(sets: DataFrame) -> DataFrame:
+    n = materialize(basket_count(sets))
+    itemsets = apriori(sets, n.select(floor_min_count(F.col("n"), RULES_RATIO).alias("min_count")))
+    return association_rules(materialize(itemsets), n, LEAST_CONFIDENCE)
+
+
+def basket_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(antecedent, consequent, support, confidence, lift) of all rules that hold in at least half the cases."""
+    return _rules(materialize(basket_sets(spark, data_dir).select("items")))
+
+
+def basket_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(basket_id, rank, item, score): up to three missing items per basket, from a stored table of rules."""
+    sets = materialize(basket_sets(spark, data_dir).select("basket_id", "items"))
+    path = scratch_path(spark, "association-rules")
+    _rules(sets.select("items")).write.parquet(path)
+    return recommend(sets, spark.read.parquet(path), materialize(item_support(sets)))
+
+
 def run_son(spark: SparkSession, baskets_path: str, ratio: float, out_file: str, chunks: int = SON_CHUNKS) -> DataFrame:
     """Command-line SON job: baskets in, itemset text file out."""
     sets = materialize(item_sets(load_baskets(spark, baskets_path), keep=("basket_id",)))
@@ -285,6 +307,30 @@ SELECT items, CAST(len(items) AS INTEGER) AS size, support FROM lv"""
 APRIORI_ITEMSETS_SQL = _apriori_sql(1, 50)
 SON_REPORT_SQL = _apriori_sql(1, 100)
 
+_RULES_CTE = f"""frequent AS ({SON_REPORT_SQL}), parts AS (
+  SELECT items, support, unnest(items) AS consequent FROM frequent WHERE size > 1
+), rules AS (
+  SELECT list_filter(p.items, lambda x: x <> p.consequent) AS antecedent, p.consequent, p.support FROM parts p
+), judged AS (
+  SELECT r.*, r.support / a.support AS confidence FROM rules r JOIN frequent a ON a.items = r.antecedent
+  WHERE r.support / a.support >= 0.5
+)"""
+
+BASKET_ASSOCIATION_RULES_SQL = f"""WITH {_RULES_CTE}
+SELECT j.antecedent, j.consequent, j.support, j.confidence,
+       j.confidence * (SELECT count(*) FROM baskets) / c.support AS lift
+FROM judged j JOIN frequent c ON c.items = [j.consequent]"""
+
+BASKET_RECOMMENDATIONS_SQL = f"""WITH {_RULES_CTE}, own AS (
+  SELECT basket_id, list_distinct(coalesce(items, []::BIGINT[])) AS items FROM baskets
+), scores AS (
+  SELECT basket_id, consequent AS item, max(confidence) AS score
+  FROM own JOIN judged ON list_has_all(own.items, judged.antecedent) AND NOT list_contains(own.items, judged.consequent)
+  GROUP BY ALL
+)
+SELECT basket_id, CAST(row_number() OVER (PARTITION BY basket_id ORDER BY score DESC, item) AS INTEGER) AS rank, item, score
+FROM scores QUALIFY rank <= 3"""
+
 APRIORI_BY_STORE_SQL = f"""WITH RECURSIVE {BASKET_SETS_CTE}, st AS (
   SELECT store_id, greatest(1, (count(*) * 1) // 50) AS t FROM sets GROUP BY store_id
 ), ss AS (

@@ -23,6 +23,7 @@ from sparkmine.operators.factorization import (
     utility_cells as utility_cells_of,
     uv_decompose,
 )
+from sparkmine.operators.similarity import similar_items
 from sparkmine.session import materialize
 from sparkmine.sources.tables import table
 
@@ -143,6 +144,13 @@ def run_als_ratings(spark: SparkSession, data_dir: str, out_dir: str) -> Factori
     return fac
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(movie_id, rank, similar_id, common_users, similarity): ten movies rated most alike by the same users."""
+    cells = utility_cells_of(table(spark, data_dir, "ratings")).withColumnRenamed("movie_id", "item")
+    names = ["movie_id", "rank", "similar_id", "common_users", "similarity"]
+    return similar_items(cells).toDF(*names)
+
+
 # DuckDB SQL stating the result of the rating reports, over the table ratings. The tests compare each report with it.
 RATING_CELLS_CTE = """cells AS (
   SELECT user_id, movie_id, max(rating) AS value FROM ratings WHERE rating IS NOT NULL
@@ -235,3 +243,16 @@ RATING_HOLDOUT_BASELINE_SQL = """WITH v AS (
     AND l.user_id IN (SELECT user_id FROM train) AND l.movie_id IN (SELECT movie_id FROM train)
 ), means AS (SELECT movie_id, avg(value) AS m FROM train GROUP BY movie_id)
 SELECT count(*) AS n_test, sqrt(avg(power(value - m, 2))) AS baseline_rmse FROM test JOIN means USING (movie_id)"""
+
+SIMILAR_MOVIES_SQL = """WITH cells AS (
+  SELECT user_id, movie_id, max(rating) AS r FROM ratings WHERE rating IS NOT NULL GROUP BY ALL HAVING max(rating) <> 0
+), norms AS (SELECT movie_id, sum(r * r) AS norm FROM cells GROUP BY movie_id), pairs AS (
+  SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS common_users, sum(a.r * b.r) AS dot
+  FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 5
+), judged AS (
+  SELECT p.movie_id, similar_id, common_users, dot / sqrt(x.norm * y.norm) AS similarity
+  FROM pairs p JOIN norms x ON x.movie_id = p.movie_id JOIN norms y ON y.movie_id = p.similar_id
+)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_id) AS INTEGER) AS rank,
+       similar_id, common_users, similarity
+FROM judged QUALIFY rank <= 10"""
