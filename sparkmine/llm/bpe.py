@@ -25,7 +25,8 @@ from sparkmine.llm.token_counts import tokenizer_file
 from sparkmine.llm.words import byte_slices
 
 BATCH_BYTES = 4 << 20
-KNOWN_WORDS = 300_000
+KNOWN_BYTES = 32 << 20
+ENTRY_BYTES = 200  # what a table entry takes beside its text and ids
 SCAN_LIMIT = 128
 ROWS = 4096
 NO_MERGE = np.int32(2**31 - 1)
@@ -63,6 +64,7 @@ class WordBpe:
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.known_words: dict[bytes, bytes] = {}
         self.known_parts: dict[str, bytes] = {"": b""}
+        self.held = 0
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of adjacent parts."""
@@ -166,10 +168,8 @@ class WordBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers."""
         cut = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known_parts) > KNOWN_WORDS:
-            self.known_parts = {"": b""}
-        if len(self.known_words) > KNOWN_WORDS:
-            self.known_words = {}
+        if self.held > KNOWN_BYTES:
+            self.known_parts, self.known_words, self.held = {"": b""}, {}, 0
         fresh = {p: self._split(p) for p in set().union(*cut).difference(self.known_parts)}
         words = list({w for some in fresh.values() for w in some if isinstance(w, bytes)}.difference(self.known_words))
         self.known_words.update(zip(words, self.merge_words(words)))
@@ -177,6 +177,7 @@ class WordBpe:
             self.known_parts[part] = b"".join(
                 [self.known_words[w] if isinstance(w, bytes) else w.to_bytes(4, "little") for w in some]
             )
+        self.held += sum(ENTRY_BYTES + 5 * len(x) for some in (fresh, words) for x in some)
         known = self.known_parts
         return [b"".join([known[p] for p in some]) for some in cut]
 
@@ -189,10 +190,11 @@ class WordBpe:
 _coders: dict[int, WordBpe] = {}
 
 
-def _mapped(docs: DataFrame, definition: str, source: str, out: str, kind: str, work) -> DataFrame:
+def _mapped(docs: DataFrame, definition: str, source: str, out: str, kind: str, keep_source: bool, work) -> DataFrame:
     docs = docs.drop(out)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    fields = docs.select("*", F.lit(None).cast(kind).alias(out)).schema
+    kept = [c for c in docs.columns if keep_source or c != source]
+    fields = docs.select(*[F.col(f"`{c}`") for c in kept], F.lit(None).cast(kind).alias(out)).schema
     made = pa.binary() if kind == "binary" else pa.string()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,32 +204,31 @@ def _mapped(docs: DataFrame, definition: str, source: str, out: str, kind: str,
         for batch in batches:
             for part in byte_slices(batch, source, BATCH_BYTES):
                 values = work(_coders[key], part.column(source).to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(values, made)], names=[*part.schema.names, out]
-                )
+                yield pa.RecordBatch.from_arrays([*map(part.column, kept), pa.array(values, made)], names=[*kept, out])
 
     return docs.mapInArrow(run, fields)
 
 
-def encode_texts(docs: DataFrame, definition: str, text: str = "text", out: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, definition: str, text: str = "text", out: str = "token_ids", keep_text: bool = True) -> DataFrame:
     """``docs`` with the token ids of each whole text, packed as little-endian 32-bit integers.
 
     ``definition`` is the JSON of the tokenizer. Null and empty texts give no ids.
-    A column already named ``out`` is replaced.
+    A column already named ``out`` is replaced. Without ``keep_text`` the texts
+    themselves don't travel back from the function that encodes them.
     """
-    return _mapped(docs, definition, text, out, "binary", WordBpe.encode)
+    return _mapped(docs, definition, text, out, "binary", keep_text, WordBpe.encode)
 
 
 def decode_tokens(docs: DataFrame, definition: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
     """``docs`` with the text that the packed token ids stand for; null ids give an empty text."""
-    return _mapped(docs, definition, ids, out, "string", WordBpe.decode)
+    return _mapped(docs, definition, ids, out, "string", True, WordBpe.decode)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digest of the token ids and of the decoded text of every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     definition = tokenizer_file("word_bpe_49k.json")
-    encoded = encode_texts(docs, definition).drop("text")
+    encoded = encode_texts(docs, definition, keep_text=False)
     return decode_tokens(encoded, definition).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -142,12 +142,13 @@ def _components(links: DataFrame) -> DataFrame:
 def near_duplicate_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH, percent: int = PERCENT
 ) -> DataFrame:
-    """(key, content, n_shingles, component_id), one row per row of ``docs``.
+    """(key, content, n_shingles, component_id, group_id), one row per row of ``docs``.
 
     ``component_id`` is the smallest key that links reach, the own one included;
     ``content`` is the xxhash64 of the text. A text with fewer than ``width``
     words is one shingle; a null or blank text has none and links with nothing.
-    Equal texts always link. Null keys never stand for a group.
+    Equal texts always link. Null keys never stand for a group; ``group_id`` names
+    each group whatever its keys, and is null for a text without words.
     """
     sets = materialize(_prefixes(docs, key, text, width, percent))
     filled = sets.where("n > 0")
@@ -200,10 +201,10 @@ def near_duplicate_groups(
 
     whole = members.join(part, "sid", "left").withColumn("part", F.coalesce("component", "sid"))
     first = whole.groupBy("part").agg(F.min("first_key").alias("component_id"))
-    named = whole.join(first, "part").select("sid", "component_id")
+    named = whole.join(first, "part").select("sid", "component_id", F.col("part").alias("group_id"))
     return sets.select("key", "content", "sid", "n").join(named, "sid", "left").select(
         F.col("key").alias(key), "content", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("key")).alias("component_id"), "group_id",
     )
 
 

@@ -8,11 +8,11 @@ sample of labelled documents.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +22,12 @@ WINDOW = 64
 HIDDEN = 8
 ROWS = 2048
 BATCH_BYTES = 2 << 20
-SAMPLE_DOCUMENTS = 4000
+SAMPLE_DOCUMENTS = 1000
 SAMPLE_PARTS = 32
-WINDOWS_PER_DOCUMENT = 3
-EPOCHS = 6
+EPOCHS = 2
 LEAST_STEPS = 280
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def text_windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,31 +157,28 @@ class ByteGru:
 
 
 def train_language_model(labelled: DataFrame, text: str, lang: str, sample: int = SAMPLE_DOCUMENTS) -> ByteGru | None:
-    """A network trained on windows of at most ``sample`` different texts; None without labelled text.
+    """A network trained on at most ``sample`` different whole texts; None without labelled text.
 
     Languages take turns until the sample is full, so a rare one enters with all
     its texts and a frequent one fills what is left.
     """
-    size = F.greatest(F.length(text) - WINDOW, F.lit(0))
-    cut = [F.substring(text, (size * F.lit((i + 0.5) / WINDOWS_PER_DOCUMENT)).cast("int") + 1, F.lit(WINDOW)) for i in range(WINDOWS_PER_DOCUMENT)]
-    different = (
-        labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-        .select(F.col(lang).alias("lang"), F.array(*cut).alias("cut"), F.xxhash64(text).alias("place"))
-        .groupBy("lang", "place")
-        .agg(F.min("cut").alias("cut"))
+    labelled = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
+        F.col(lang).alias("lang"), F.xxhash64(text).alias("place"), F.col(text).alias("said")
     )
+    different = labelled.select("lang", "place").distinct()
     # Each language is first cut down in parts, so no task gets all texts of one language.
     part = Window.partitionBy("lang", F.pmod("place", F.lit(SAMPLE_PARTS))).orderBy("place")
     few = different.withColumn("turn", F.row_number().over(part)).where(F.col("turn") <= -(-sample // SAMPLE_PARTS))
     turns = few.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("turn", "place")))
-    rows = turns.orderBy("turn", "place", "lang").limit(sample).select("lang", "cut").collect()
+    chosen = F.broadcast(turns.orderBy("turn", "place", "lang").limit(sample).select("lang", "place"))
+    rows = labelled.join(chosen, ["lang", "place"]).groupBy("lang", "place").agg(F.min("said").alias("said")).collect()
     if not rows:
         return None
+    rows.sort(key=lambda r: (r["place"], r["lang"]))
     classes = sorted({r["lang"] for r in rows})
-    pieces = [(c, classes.index(r["lang"])) for r in rows for c in r["cut"] if LETTER.search(c)]
-    x, used, owner = text_windows([c for c, _ in pieces])
+    x, used, owner = text_windows([r["said"] for r in rows])
     model = ByteGru(classes)
-    model.train(x, used, np.array([i for _, i in pieces])[owner])
+    model.train(x, used, np.array([classes.index(r["lang"]) for r in rows])[owner])
     return model
 
 

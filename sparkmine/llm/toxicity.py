@@ -3,17 +3,19 @@
 Two words are alike when they share letter triples in order, even with other
 letters between them: each triple counts less the further it is spread. So an
 insult with inserted characters, or with signs between its letters, still lies
-close to the plain one. A sentence is as toxic as its worst word, a text as its
-worst sentence. The kernel is approximated from a few landmark words (Nyström);
-since the machine is linear in the landmarks, its decision for a word is a sum
-of one weight per letter triple.
+close to the plain one. The kernel is approximated from a few landmark words
+(Nyström); since the machine is linear in the landmarks, its decision for a word is
+a sum of one weight per letter triple.
+
+The machine is trained on all words of the labelled texts, each with the labels of
+the texts that use it. The score of a text comes from its worst word and from the
+share of suspicious ones, weighed on texts that the machine had not been fitted to.
 """
 
 from __future__ import annotations
 
-import math
 import re
-import unicodedata
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,35 +27,41 @@ from pyspark.sql import functions as F
 from sparkmine.llm.language import in_fold
 from sparkmine.llm.words import byte_slices
 
-LETTERS = 29
-EDGE = 28  # stands before and after a word
+EDGE = 27  # stands before and after a word
+MARKED = 15
+LETTERS = EDGE + 1 + MARKED
 SPAN = 6
 DECAY = 0.6
 SHORT = 2.0
 LONGEST = 24
-LANDMARKS = 400
-SAMPLE_TOXIC = 1500
-SAMPLE_CLEAN = 1500
-CLEAN_WORDS = 15_000
+LANDMARKS = 256
+SAMPLE_TOXIC = 500
+SAMPLE_CLEAN = 2000
+RATIO = 10.0  # how much more frequent in toxic texts a word has to be
+COST = 100.0
+VARIANTS = 4
+FALSE_ALARM = 4.0  # what a clean text taken for a toxic one costs, against a toxic one missed
 KNOWN_WORDS = 400_000
 BATCH_BYTES = 4 << 20
 #: Digits and signs that stand for letters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-SENTENCE_END = re.compile(r"[.!?]+(?=\s|$)|\n")
 SPELLED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")
 _STEPS = [(j, k) for j in range(1, SPAN) for k in range(j + 1, SPAN)]
 _codes: dict[str, int] = {}
 
 
 def letter_codes(word: str) -> bytes:
-    """Letters of a lower-cased word as numbers: accents dropped, look-alikes read as letters, other signs left out."""
+    """Letters of a lower-cased word as numbers: look-alikes read as letters, other signs left out.
+
+    Letters beyond a to z share ``MARKED`` numbers, so an accent makes a difference.
+    """
     if word.isascii() and word.isalpha():
         return bytes([ord(c) - 96 for c in word])
     out = []
     for c in word:
         if c not in _codes:
-            plain = unicodedata.normalize("NFD", LOOKALIKES.get(c, c))[0]
-            _codes[c] = ord(plain) - 96 if "a" <= plain <= "z" else 27 if plain.isalpha() else 0
+            plain = LOOKALIKES.get(c, c)
+            _codes[c] = ord(plain) - 96 if "a" <= plain <= "z" else EDGE + 1 + ord(c) % MARKED if c.isalpha() else 0
         if _codes[c]:
             out.append(_codes[c])
     return bytes(out)
@@ -95,18 +103,25 @@ def _pieces(word: bytes) -> list[bytes]:
     return [word[i : i + LONGEST] for i in range(0, len(word) - LONGEST // 2, LONGEST // 2)]
 
 
-def text_words(text: str) -> set[str]:
-    """Distinct words of a lower-cased text; letters spelled out one by one also count as a word."""
-    words = set(text.split())
-    words.update(s.replace(" ", "") for s in SPELLED.findall(text))
-    return words
+def text_words(text: str) -> list[str]:
+    """Words of a lower-cased text; letters spelled out one by one also count as a word."""
+    return text.split() + [s.replace(" ", "") for s in SPELLED.findall(text)]
+
+
+def _evidence(decisions: np.ndarray) -> np.ndarray:
+    """What the decisions for the words of one text say together: the highest, and the shares of clear and likely ones."""
+    if not len(decisions):
+        return np.array([-1.0, 0.0, 0.0])
+    shares = [100 * np.clip(decisions + more, 0, 1).sum() / (len(decisions) + 20) for more in (0.0, 0.5)]
+    return np.array([max(-1.0, decisions.max()), *shares])
 
 
 class ToxicWords:
-    """The trained machine: one weight per letter triple, a bias and the scale of document scores."""
+    """The trained machine: one weight per letter triple and a bias; and the weights of a text's evidence."""
 
-    def __init__(self, table: np.ndarray, bias: float, slope: float, middle: float):
-        self.table, self.bias, self.slope, self.middle = table, bias, slope, middle
+    def __init__(self, table: np.ndarray, bias: float):
+        self.table, self.bias = table, bias
+        self.text_weights = np.array([0.0, 0.0, 0.0, -10.0])
         self.known: dict[str, float] = {}
 
     def decisions(self, words: list[bytes]) -> np.ndarray:
@@ -118,8 +133,8 @@ class ToxicWords:
             out[some] = np.einsum("ij,ij->i", self.table[code], weight) + self.bias
         return out
 
-    def worst(self, texts: list[str | None]) -> np.ndarray:
-        """Highest decision among the words of each text."""
+    def evidence(self, texts: list[str | None]) -> np.ndarray:
+        """One row per text; every use of a word counts."""
         cut = [text_words((t or "").lower()) for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known = {}
@@ -127,31 +142,11 @@ class ToxicWords:
         pieces = [_pieces(letter_codes(w)) for w in fresh]
         found = iter(self.decisions([p for some in pieces for p in some]).tolist())
         self.known.update((w, max([next(found) for _ in some])) for w, some in zip(fresh, pieces))
-        return np.array([max(map(self.known.__getitem__, some), default=-1.0) for some in cut])
+        return np.array([_evidence(np.fromiter(map(self.known.__getitem__, some), float, len(some))) for some in cut]).reshape(-1, 3)
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * (self.worst(texts) - self.middle), -30, 30)))
-
-
-def suspicious_words(sentences: list[tuple[str, int]], evidence: float = 25.0) -> list[str]:
-    """Words that mark toxic sentences, by the log-likelihood ratio of their use in both kinds.
-
-    What counts is after how many different words a word stands, not how often,
-    so copies of one text do not make all of its words suspicious.
-    """
-    seen: tuple[set, set] = set(), set()
-    for text, toxic in sentences:
-        words = [letter_codes(w) for w in text.split()]
-        seen[toxic].update(zip([b"", *words], words))
-    clean, toxic = (Counter(w for _, w in pairs) for pairs in seen)
-    share = len(seen[1]) / max(1, len(seen[0]) + len(seen[1]))
-
-    def ratio(a: int, b: int) -> float:
-        if a <= 4 * (a + b) * share / (1 + 3 * share):  # not clearly more frequent in toxic sentences
-            return 0.0
-        return 2 * (a * math.log(a / (a + b) / share) + (b * math.log(b / (a + b) / (1 - share)) if b else 0))
-
-    return [w for w, n in toxic.most_common() if len(w) > 2 and ratio(n, clean[w]) >= evidence]
+        total = self.evidence(texts) @ self.text_weights[:-1] + self.text_weights[-1]
+        return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
 def with_inserted(word: bytes, rng: np.random.Generator) -> bytes:
@@ -169,62 +164,91 @@ def profile(words: list[bytes]) -> np.ndarray:
 
 def kernel(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
     """Kernel of each word with each landmark, given as its profile."""
-    out = np.empty((len(words), landmarks.shape[1]))
-    for at in range(0, len(words), 512):
-        for i, (code, weight) in enumerate(zip(*triples(words[at : at + 512]))):
-            used = weight > 0
-            out[at + i] = weight[used] @ landmarks[code[used]]
+    used = landmarks.any(1)
+    place, rows = np.cumsum(used) - 1, landmarks[used]
+    out = np.zeros((len(words), landmarks.shape[1]), np.float32)
+    order = sorted(range(len(words)), key=lambda i: len(words[i]))
+    for at in range(0, len(order), 512):
+        for i, code, weight in zip(order[at : at + 512], *triples([words[i] for i in order[at : at + 512]])):
+            known = used[code] & (weight > 0)
+            out[i] = weight[known] @ rows[place[code[known]]]
     return out
 
 
-def train_toxicity(texts: list[str], toxic: list[int]) -> ToxicWords:
-    """Fit the machine to the sentences of labelled documents."""
+def word_machine(texts: list[str], toxic: list[int]) -> ToxicWords:
+    """Fit the machine to the words of labelled texts, each word with the labels of the texts that use it."""
     rng = np.random.default_rng(9)
-    nothing = ToxicWords(np.zeros(LETTERS**3, np.float32), -1.0, 1.0, 0.0)
-    sentences = [(s, y) for t, y in zip(texts, toxic) for s in SENTENCE_END.split(t.lower()) if s]
-    bad = suspicious_words(sentences)
-    uses = Counter(letter_codes(w) for s, y in sentences if not y for w in s.split())
-    clean = sorted(w for w in uses.keys() - set(bad) if 2 < len(w) <= LONGEST)
-    if not bad or not clean:
-        return nothing
-    bad = [w[:LONGEST] for w in bad]
-    # Landmarks: insults, and the clean words most like them.
-    landmarks = bad[: LANDMARKS // 2]
-    likeness = kernel(clean, profile(landmarks)).max(1)
-    clean = [clean[i] for i in np.argsort(-likeness, kind="stable")]
-    landmarks += clean[: LANDMARKS - len(landmarks)]
-    half = CLEAN_WORDS // 2
-    clean = clean[:half] + sorted(clean[half:], key=lambda w: (-uses[w], w))[:half]
-    marks = profile(landmarks)
-    value, vector = np.linalg.eigh(marks.T.astype(float) @ marks)
+    uses: tuple[Counter, Counter] = Counter(), Counter()
+    for said in dict.fromkeys(zip(texts, toxic)):  # copies of one text count once
+        uses[said[1]].update({letter_codes(w)[:LONGEST] for w in text_words(said[0].lower())})
+    texts_of = [max(1, toxic.count(y)) for y in (0, 1)]
+    words = sorted(w for w in uses[0] | uses[1] if len(w) > 2)
+    if not words or not uses[1]:
+        return ToxicWords(np.zeros(LETTERS**3, np.float32), -1.0)
+    rate = np.array([[uses[y][w] / texts_of[y] for w in words] for y in (0, 1)])
+    # Landmarks: the words that tell the two kinds apart best, and others as a background.
+    leaning = (rate[1] - RATIO * rate[0]) / np.sqrt(rate.sum(0))
+    order = np.argsort(-leaning, kind="stable")
+    chosen = [*order[: LANDMARKS // 2], *rng.permutation(order[LANDMARKS // 2 :])[: LANDMARKS - LANDMARKS // 2]]
+    marks = profile([words[i] for i in chosen])
+    own = marks[marks.any(1)].astype(float)
+    value, vector = np.linalg.eigh(own.T @ own)
     keep = value > 1e-4
-    root = vector[:, keep] / np.sqrt(value[keep])
-
-    examples = bad + [with_inserted(w, rng) for w in bad for _ in range(12)]
-    label = np.array([1.0] * len(examples) + [-1.0] * len(clean))
-    x = kernel(examples + clean, marks) @ root
-    x = np.hstack([x, np.ones((len(x), 1))])
-    # Squared hinge loss, both classes of equal weight, by Newton steps on the violating examples.
-    cost = np.array([1.0] * len(examples) + [uses[c] ** 0.5 for c in clean])
-    cost *= 1e3 / np.where(label > 0, cost[label > 0].sum(), cost[label < 0].sum())
+    root = (vector[:, keep] / np.sqrt(value[keep])).astype(np.float32)
+
+    varied = np.repeat([i for i in order[: LANDMARKS // 2] if leaning[i] > 0], VARIANTS).astype(int)
+    x = kernel(words + [with_inserted(words[i], rng) for i in varied], marks) @ root
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    # Squared hinge loss by Newton steps; a word used in texts of both kinds is an example of both.
+    for_toxic = COST * np.concatenate([rate[1], rate[1][varied] / VARIANTS])
+    for_clean = COST * RATIO * np.concatenate([rate[0], np.zeros(len(varied))])
     w = np.zeros(x.shape[1])
     ridge = np.eye(x.shape[1])
     ridge[-1, -1] = 1e-6
-    for _ in range(30):
-        active = label * (x @ w) < 1
-        a, c = x[active], cost[active]
-        new = np.linalg.solve(ridge + (a * c[:, None]).T @ a, (a * (c * label[active])[:, None]).sum(0))
-        if np.allclose(new, w, atol=1e-8):
+    for step in range(30):
+        decision = x @ w
+        pull, push = for_toxic * (decision < 1), for_clean * (decision > -1)
+        left, right = ridge.copy(), np.zeros(len(w))
+        for at in range(0, len(x), 8192):  # in double precision, a few rows at a time
+            here = slice(at, at + 8192)
+            some = x[here].astype(float)
+            left += (some * (pull + push)[here, None]).T @ some
+            right += some.T @ (pull - push)[here]
+        new = np.linalg.solve(left, right)
+        if np.allclose(new, w, atol=1e-6):
             break
-        w = (w + new) / 2 if _ > 15 else new
-    model = ToxicWords((marks @ (root @ w[:-1])).astype(np.float32), float(w[-1]), 1.0, 0.0)
-
-    # The score's middle lies between what clean texts reach and what toxic texts have.
-    worst, y = model.worst(texts), np.array(toxic)
-    clean_top, toxic_low = np.quantile(worst[y == 0], 0.99), np.quantile(worst[y == 1], 0.15)
-    model.middle = float(clean_top + 0.25 * (toxic_low - clean_top)) if toxic_low > clean_top else float(clean_top)
-    model.slope = 4 / max(0.1, float(np.median(worst[y == 1])) - model.middle)
-    model.known = {}
+        w = (w + new) / 2 if step > 15 else new
+    return ToxicWords((marks @ (root @ w[:-1])).astype(np.float32), float(w[-1]))
+
+
+def text_weights(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Logistic regression of the label on the evidence of each text; both labels together weigh 1 to ``FALSE_ALARM``."""
+    x = np.hstack([evidence, np.ones((len(evidence), 1))])
+    cost = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 * FALSE_ALARM / max(1, (toxic == 0).sum())) * len(x)
+    w, ridge = np.zeros(4), np.diag([0.1, 0.1, 0.1, 1e-3])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        step = np.linalg.solve(ridge + (x * (cost * p * (1 - p) + 1e-9)[:, None]).T @ x, x.T @ (cost * (toxic - p)) - ridge @ w)
+        w += step / max(1.0, np.abs(step).max() / 5)
+    # Where the two kinds lie wholly apart, the middle moves towards the clean texts.
+    clean_top, toxic_low = (x[toxic == 0] @ w).max(), (x[toxic == 1] @ w).min()
+    if toxic_low > clean_top:
+        w[-1] -= min(0.0, clean_top + 0.25 * (toxic_low - clean_top))
+    return w
+
+
+def train_toxicity(texts: list[str], toxic: list[int]) -> ToxicWords:
+    """Fit the machine to labelled texts, and the weights of its evidence to texts that it was not fitted to."""
+    model = word_machine(texts, toxic)
+    if not any(toxic) or all(toxic):
+        return model
+    y, evidence = np.array(toxic), np.zeros((len(texts), 3))
+    part = np.array([zlib.crc32(t.encode("utf-8", "replace")) % 2 for t in texts])  # copies stay together
+    for own in (0, 1):
+        rest, mine = np.flatnonzero(part != own), np.flatnonzero(part == own)
+        half = word_machine([texts[i] for i in rest], [toxic[i] for i in rest])
+        evidence[mine] = half.evidence([texts[i] for i in mine])
+    model.text_weights = text_weights(evidence, y)
     return model
 
 

@@ -1,9 +1,11 @@
 """Operators on whole texts: tokens, languages, toxicity and personal data."""
 
+import os
 import random
 import re
 import struct
 
+import numpy as np
 import pytest
 
 from sparkmine.llm import bpe, language, pii, token_counts, toxicity
@@ -68,13 +70,46 @@ def test_language_of_unseen_texts(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     model = language.train_language_model(docs, "text", "lang")
     new = spark.createDataFrame(
-        [(1, "mola mola lana", "b"), (2, "pritz krit krit", "a"), (3, "123 !?", "und"), (4, None, "und"), (5, "", "und")],
+        [(1, "mola mola lana", "b"), (2, "pritz krit krit", "a"), (3, "123 !?", "und"), (6, "½ ² Ⅷ ④", "und"), (4, None, "und"), (5, "", "und")],
         "doc_id bigint, text string, lang string",
     )
     for r in language.identify_language(new, model).collect():
         assert r["lang_pred"] == r["lang"] and 0 <= r["lang_score"] <= 1
 
 
+def test_network_gradients_equal_finite_differences():
+    model = language.ByteGru(["a", "b"])
+    model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
+    x, used, owner = language.text_windows(["some words", "other words, " * 9])
+    label = np.array([0, 1])[owner]
+
+    def loss():
+        p = model.position_probabilities(x)[:, np.arange(x.shape[1]), label].astype(np.float64)
+        inside = np.arange(len(x))[:, None] < used
+        return -np.log(p[inside]).sum() / used.sum()
+
+    found = model.gradients(x, used, label)
+    for name, at in (("bias", (0,)), ("outf", (2, 1)), ("reb", (2, 1, 3)), ("ref", (0, 4, 2)), ("inf", (2, ord("o"), 5)), ("inb", (0, ord("r"), 1))):
+        before, step = model.p[name][at], 1e-2
+        sides = []
+        for move in (step, -step):
+            model.p[name][at] = before + move
+            sides.append(loss())
+        model.p[name][at] = before
+        assert found[name][at] == pytest.approx((sides[0] - sides[1]) / (2 * step), rel=0.05, abs=2e-5), name
+
+
+def test_languages_and_toxicity_of_held_out_documents(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
+    langs = language.document_languages(spark, folder).where("held_out AND lang_pred <> 'und'").join(docs, "doc_id").where("lang IS NOT NULL")
+    assert langs.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.99
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet")).where("toxic IN (0, 1)")
+    scored = toxicity.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id")
+    share = {r["toxic"]: r["share"] for r in scored.groupBy("toxic").agg({"predicted": "avg"}).toDF("toxic", "share").collect()}
+    assert share[1] >= 0.9 and share[0] <= 0.02
+
+
 def test_copies_leave_room_for_a_rare_language(spark):
     # Two invented languages; most texts of the first are one text, and its other texts are many.
     common = ["lana mola sana"] * 300 + [f"lana mola sana {i}" for i in range(300)]
