@@ -38,9 +38,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; equal rows count once."""
-    groups = near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = groups.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content")).distinct()
+    """One document of each group of near duplicates, the one with the smallest id; texts without words stay.
+
+    Equal rows count once. Repeated and null ids don't matter: the row is chosen by id and text.
+    """
+    groups = near_duplicate_groups(docs)
+    row = F.struct("doc_id", "content")
+    one = groups.groupBy("group_id", F.when(F.col("group_id").isNull(), row)).agg(F.min(row).alias("one"))
+    kept = one.select(F.col("one.doc_id").alias("_id"), F.col("one.content").alias("_content"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_content"))
     return docs.join(kept, same).dropDuplicates(["_id", "_content"]).select(docs.columns)
 
@@ -52,7 +57,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, source, n_tokens, token_ids): the packed training tokens of every drawn document."""
-    encoded = encode_texts(docs.select("doc_id", "source", "text"), tokenizer_file("word_bpe_49k.json"))
+    encoded = encode_texts(docs.select("doc_id", "source", "text"), tokenizer_file("word_bpe_49k.json"), keep_text=False)
     return encoded.select("doc_id", "source", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
 
 
