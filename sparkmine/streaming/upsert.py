@@ -1,11 +1,9 @@
 """Merge each log file's per-key statistics into a stored report table.
 
-The stored table lives in a folder of numbered versions. Version k holds the
-per-key table ``stats`` (key, n, total, files) and the ledger ``merged`` of
-file names already folded in; a version counts only once its ledger has been
-committed, and the ledger is written last. Merging a file that is already in
-the ledger changes nothing, and a job stopped half-way resumes from the last
-committed version with the files not yet merged.
+The stored table has one partition per log file, holding that file's (key, n, total).
+Merging a file replaces its own partition and touches no other, so the work for a file
+doesn't depend on the files merged before, and merging it again changes nothing. The
+report adds up the partitions.
 """
 
 from __future__ import annotations
@@ -18,100 +16,50 @@ from sparkmine.session import materialize, scratch_path
 from sparkmine.sources.event_log import good_events
 from sparkmine.sources.tables import table
 
-STATS_SCHEMA = "key string, n bigint, total decimal(38,0), files bigint"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    versions = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/merged/_SUCCESS")
-            if fs.exists(marker):
-                versions.append(int(name[1:]))
-    return sorted(versions)
+STATS_SCHEMA = "key string, n bigint, total decimal(38,0), file_name string"
 
 
 def per_file_key_stats(lines: DataFrame) -> DataFrame:
-    """(file_name, key, n, total) over good, distinct lines with a non-empty key."""
+    """(key, n, total, file_name) over good, distinct lines with a non-empty key."""
     good = good_events(lines).select("file_name", normalize_key("event").alias("key"), "page_count")
     return (
         good.where(F.col("key") != "")
         .groupBy("file_name", "key")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("page_count").cast("decimal(38,0)")).alias("total"))
+        .select("key", "n", "total", "file_name")
     )
 
 
-class StatsTable:
-    """The stored per-key report table under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def version(self) -> int:
-        v = _committed_versions(self.spark, self.root)
-        return v[-1] if v else 0
-
-    def stats(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], STATS_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/v{v:06d}/stats")
-
-    def merged(self) -> DataFrame:
-        v = self.version()
-        if v == 0:
-            return self.spark.createDataFrame([], "file_name string")
-        return self.spark.read.parquet(f"{self.root}/v{v:06d}/merged")
-
-    def upsert(self, file_name: str, file_stats: DataFrame) -> bool:
-        """Fold one file's (key, n, total) rows into the table; False if already merged."""
-        already = self.merged().where(F.col("file_name") == file_name).limit(1).count() > 0
-        if already:
-            return False
-        old = self.stats()
-        new = file_stats.select("key", F.col("n").alias("n2"), F.col("total").alias("t2"))
-        merged_stats = old.join(new, "key", "full_outer").select(
-            "key",
-            (F.coalesce("n", F.lit(0)) + F.coalesce("n2", F.lit(0))).cast("bigint").alias("n"),
-            (F.coalesce("total", F.lit(0)) + F.coalesce("t2", F.lit(0))).cast("decimal(38,0)").alias("total"),
-            (F.coalesce("files", F.lit(0)) + F.when(F.col("n2").isNotNull(), 1).otherwise(0)).cast("bigint").alias("files"),
-        )
-        ledger = self.merged().unionByName(self.spark.createDataFrame([(file_name,)], "file_name string"))
-        target = f"{self.root}/v{self.version() + 1:06d}"
-        merged_stats.write.mode("overwrite").parquet(f"{target}/stats")
-        ledger.write.mode("overwrite").parquet(f"{target}/merged")
-        return True
-
-    def report(self) -> DataFrame:
-        return self.stats().select("key", "n", F.col("total").cast("bigint").alias("total"), "files")
-
-
-def merge_files(spark: SparkSession, lines: DataFrame, root: str, files: list[str] | None = None) -> StatsTable:
-    """Merge the given files (default: every file of ``lines``) one at a time.
-
-    Per-file statistics are computed for all files in one distributed pass;
-    only the small per-key table is rewritten per file.
+def stored_stats(spark: SparkSession, root: str) -> DataFrame:
+    """(key, n, total, file_name): the table stored under ``root``, created empty if there is none."""
+    spark.createDataFrame([], STATS_SCHEMA).write.mode("append").partitionBy("file_name").parquet(root)
+    return spark.read.schema(STATS_SCHEMA).parquet(root)
+
+
+def merge_files(spark: SparkSession, lines: DataFrame, root: str, again: bool = False) -> None:
+    """Merge the log files of ``lines`` into the table under ``root``.
+
+    Files merged before are left out, so a stopped job goes on with the others; with
+    ``again`` they are replaced by what ``lines`` holds of them. A file without a good
+    line leaves no partition and is looked at each time.
     """
-    stats = materialize(per_file_key_stats(lines))
-    if files is None:
-        files = [r["file_name"] for r in lines.select("file_name").distinct().orderBy("file_name").collect()]
-    target = StatsTable(spark, root)
-    for f in files:
-        target.upsert(f, stats.where(F.col("file_name") == f))
-    return target
+    merged = stored_stats(spark, root).select("file_name").distinct()
+    new = lines if again else lines.join(merged, "file_name", "left_anti")
+    stats = materialize(per_file_key_stats(new).repartition("file_name"))
+    stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(root)
+
+
+def stored_report(spark: SparkSession, root: str) -> DataFrame:
+    """(key, n, total, files) over all merged files."""
+    return (
+        stored_stats(spark, root)
+        .groupBy("key")
+        .agg(F.sum("n").alias("n"), F.sum("total").cast("bigint").alias("total"), F.count(F.lit(1)).alias("files"))
+    )
 
 
 def event_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """(key, n, total, files): the stored table after merging every log file."""
-    lines = table(spark, data_dir, "event_lines").select("file_name", "line_number", "line")
-    return merge_files(spark, lines, scratch_path(spark, "event-stats")).report()
+    root = scratch_path(spark, "event-stats")
+    merge_files(spark, table(spark, data_dir, "event_lines").select("file_name", "line_number", "line"), root)
+    return stored_report(spark, root)

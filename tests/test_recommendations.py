@@ -15,6 +15,7 @@ CASES = [
     (baskets.basket_recommendations, baskets.BASKET_RECOMMENDATIONS_SQL),
     (ratings.similar_movies, ratings.SIMILAR_MOVIES_SQL),
     (friends.friend_suggestions, friends.FRIEND_SUGGESTIONS_SQL),
+    (friends.friend_triangles, friends.FRIEND_TRIANGLES_SQL),
     (events.campaign_duration_report, events.CAMPAIGN_DURATION_REPORT_SQL),
     (events.click_path_pagerank, events.CLICK_PATH_PAGERANK_SQL),
 ]
