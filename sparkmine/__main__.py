@@ -26,10 +26,12 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("pcy", help="PCY frequent items and pairs")
     for a in ("baskets", "a", "b", "n_buckets", "support", "out_dir"):
         p.add_argument(a)
+    p.add_argument("--occurrences", action="store_true", help="count repeats of an item inside a basket")
 
     p = sub.add_parser("son", help="SON frequent itemsets")
     for a in ("baskets", "ratio", "out_file"):
         p.add_argument(a)
+    p.add_argument("--chunks", type=int, default=2, help="parts of the baskets that are mined on their own")
 
     p = sub.add_parser("uv", help="UV decomposition of a ratings CSV")
     for a in ("ratings", "rank", "rounds", "out_dir"):
@@ -68,11 +70,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "pcy":
         from sparkmine.plans.baskets import run_pcy
 
-        run_pcy(spark, args.baskets, int(args.a), int(args.b), int(args.n_buckets), float(args.support), args.out_dir)
+        run_pcy(spark, args.baskets, int(args.a), int(args.b), int(args.n_buckets), float(args.support), args.out_dir, args.occurrences)
     elif args.job == "son":
         from sparkmine.plans.baskets import run_son
 
-        run_son(spark, args.baskets, float(args.ratio), args.out_file)
+        run_son(spark, args.baskets, float(args.ratio), args.out_file, args.chunks)
     elif args.job == "uv":
         from sparkmine.plans.ratings import run_uv
 

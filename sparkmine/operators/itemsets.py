@@ -16,6 +16,7 @@ then checked for containment.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import reduce
 
@@ -339,10 +340,13 @@ class PCY:
 
     The support threshold is ``s = ratio * N``, or an absolute ``min_count``;
     a count is frequent when it reaches ``s``. Intermediate tables are
-    computed once and reused.
+    computed once and reused. ``item_counts`` (item, support) replaces the number
+    of baskets holding each single item, for example by its occurrences.
     """
 
-    def __init__(self, sets: DataFrame, a: int, b: int, n_buckets: int, ratio=None, min_count: int | None = None):
+    def __init__(
+        self, sets: DataFrame, a: int, b: int, n_buckets: int, ratio=None, min_count: int | None = None, item_counts: DataFrame | None = None
+    ):
         if n_buckets <= 0:
             raise ValueError("n_buckets must be positive")
         if (ratio is None) == (min_count is None):
@@ -352,7 +356,7 @@ class PCY:
             F.lit(int(min_count)).cast("bigint") if min_count is not None else ceil_min_count(F.col("n"), ratio)
         )
         self.threshold = materialize(basket_count(sets).select("n", threshold.alias("min_count")))
-        self._supports = None
+        self._supports = None if item_counts is None else materialize(item_counts)
         self._bitmap = None
 
     def _min(self, df: DataFrame) -> DataFrame:
@@ -433,13 +437,15 @@ def son_chunks(sets: DataFrame, chunks: int) -> DataFrame:
     return sets.withColumn("chunk", F.pmod(F.col("basket_id"), F.lit(chunks)).cast("int"))
 
 
-def son_candidates(sets: DataFrame, ratio, chunks: int = 2) -> DataFrame:
-    """(items, size): itemsets frequent within at least one chunk.
+def chunk_candidates(sets: DataFrame, ratio, chunks: int = 2) -> DataFrame:
+    """(chunk, items, size): itemsets frequent within a chunk.
 
     T = max(1, floor(N * ratio)); an itemset is a candidate when in some chunk
     c its count reaches T * N_c / N, compared exactly as integers, so no
     globally frequent itemset is missed.
     """
+    if chunks < 1:
+        raise ValueError(f"the number of chunks must be at least 1, not {chunks}")
     chunked = son_chunks(sets, chunks)
     total = basket_count(sets).select(F.col("n").alias("_N"), floor_min_count(F.col("n"), ratio).alias("_T"))
     per_chunk = chunked.groupBy("chunk").agg(F.count(F.lit(1)).alias("_Nc")).crossJoin(total)
@@ -447,13 +453,32 @@ def son_candidates(sets: DataFrame, ratio, chunks: int = 2) -> DataFrame:
         "chunk",
         _idiv(F.col("_T") * F.col("_Nc") + F.col("_N") - F.lit(1), F.col("_N")).alias("min_count"),
     )
-    local = apriori(chunked.select("chunk", "items"), materialize(min_counts), group="chunk")
-    return local.select("items", "size").distinct()
+    return apriori(chunked.select("chunk", "items"), materialize(min_counts), group="chunk").select("chunk", "items", "size")
+
+
+def son_candidates(sets: DataFrame, ratio, chunks: int = 2) -> DataFrame:
+    """(items, size): itemsets frequent within at least one chunk."""
+    return chunk_candidates(sets, ratio, chunks).select("items", "size").distinct()
 
 
 def son(sets: DataFrame, ratio, chunks: int = 2) -> DataFrame:
     """(items, size, support): SON's candidates counted over all baskets, kept at T."""
-    counted = count_itemsets(sets, son_candidates(sets, ratio, chunks))
+    return _frequent_overall(sets, son_candidates(sets, ratio, chunks), ratio)
+
+
+def son_by_chunks(sets: DataFrame, ratio, chunk_counts: Sequence[int]) -> DataFrame:
+    """(chunks, items, size, support, candidate_in): SON's result for each number of chunks.
+
+    ``candidate_in`` tells in how many chunks an itemset was frequent. The candidates
+    of all runs are counted together, in one pass over the baskets.
+    """
+    runs = [chunk_candidates(sets, ratio, n).groupBy("items").agg(F.count(F.lit(1)).cast("int").alias("candidate_in")) for n in chunk_counts]
+    found = materialize(reduce(DataFrame.unionByName, [run.withColumn("chunks", F.lit(n)) for n, run in zip(chunk_counts, runs)]))
+    return found.join(_frequent_overall(sets, found, ratio), "items").select("chunks", "items", "size", "support", "candidate_in")
+
+
+def _frequent_overall(sets: DataFrame, candidates: DataFrame, ratio) -> DataFrame:
+    counted = count_itemsets(sets, candidates)
     threshold = basket_count(sets).select(floor_min_count(F.col("n"), ratio).alias("min_count"))
     frequent = counted.crossJoin(F.broadcast(threshold)).where(F.col("support") >= F.col("min_count"))
     return frequent.select("items", "size", "support")

@@ -21,6 +21,7 @@ from sparkmine.operators.itemsets import (
     item_sets,
     item_support,
     son,
+    son_by_chunks,
     son_candidates,
 )
 from sparkmine.operators.rules import association_rules, recommend
@@ -36,6 +37,7 @@ PCY_RATIO = 0.02
 APRIORI_RATIO = 0.02
 SON_RATIO = 0.01
 SON_CHUNKS = 2
+CHUNK_COUNTS = (1, 2, 3)
 RULES_RATIO = 0.01
 LEAST_CONFIDENCE = 0.5
 
@@ -104,6 +106,24 @@ def pcy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pcy(spark, data_dir).itemsets()
 
 
+def pcy_occurrence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(kind, items, size, n): PCY with single items counted by occurrences.
+
+    Rows of kind 'frequent' are the frequent items and pairs; 'pruned' rows are the pairs
+    of frequent items that PCY skips, with the number of baskets that hold them.
+    """
+    baskets = table(spark, data_dir, "baskets")
+    sets = materialize(item_sets(baskets).select("items"))
+    pcy = PCY(sets, PCY_A, PCY_B, PCY_BUCKETS, PCY_RATIO, item_counts=_occurrences(baskets))
+    pruned = count_itemsets(sets, pcy.pruned_pairs().select(F.array("i", "j").alias("items")))
+    both = pcy.itemsets().withColumn("kind", F.lit("frequent")).unionByName(pruned.withColumn("kind", F.lit("pruned")))
+    return both.select("kind", "items", "size", F.col("support").alias("n"))
+
+
+def _occurrences(baskets: DataFrame) -> DataFrame:
+    return item_occurrences(baskets).withColumnRenamed("occurrences", "support")
+
+
 def load_baskets(spark: SparkSession, path: str) -> DataFrame:
     """Baskets from a parquet table (basket_id, items) or a text file of comma-separated items."""
     if path.rstrip("/").endswith(".parquet"):
@@ -113,17 +133,18 @@ def load_baskets(spark: SparkSession, path: str) -> DataFrame:
     return read_baskets(spark, path)
 
 
-def run_pcy(spark: SparkSession, baskets_path: str, a: int, b: int, n_buckets: int, support: float, out_dir: str) -> DataFrame:
+def run_pcy(
+    spark: SparkSession, baskets_path: str, a: int, b: int, n_buckets: int, support: float, out_dir: str, occurrences: bool = False
+) -> DataFrame:
     """Command-line PCY job: itemset file, pruned-pair file, printed bucket rate.
 
     A ``support`` of 1 or more is an absolute basket count; below 1 it is a
-    share of baskets, frequent when reaching support * N.
+    share of baskets, frequent when reaching support * N. With ``occurrences``,
+    repeats of an item inside a basket count too.
     """
-    sets = item_sets(load_baskets(spark, baskets_path))
-    if support >= 1:
-        pcy = PCY(sets, a, b, n_buckets, min_count=int(support))
-    else:
-        pcy = PCY(sets, a, b, n_buckets, support)
+    baskets = load_baskets(spark, baskets_path)
+    limit = {"min_count": int(support)} if support >= 1 else {"ratio": support}
+    pcy = PCY(item_sets(baskets), a, b, n_buckets, **limit, item_counts=_occurrences(baskets) if occurrences else None)
     itemsets = pcy.itemsets()
     write_itemsets(itemsets, f"{out_dir}/frequent_itemsets")
     pruned = pcy.pruned_pairs().select(F.array("i", "j").alias("items"))
@@ -199,6 +220,12 @@ def son_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return son(sets, SON_RATIO, SON_CHUNKS)
 
 
+def son_report_by_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(chunks, items, size, support, candidate_in): SON's itemsets with the baskets in one, two and three chunks."""
+    sets = materialize(basket_sets(spark, data_dir).select("basket_id", "items"))
+    return son_by_chunks(sets, SON_RATIO, CHUNK_COUNTS)
+
+
 def _rules(sets: DataFrame) -> DataFrame:
     n = materialize(basket_count(sets))
     itemsets = apriori(sets, n.select(floor_min_count(F.col("n"), RULES_RATIO).alias("min_count")))
@@ -282,6 +309,17 @@ SELECT [item] AS items, 1 AS size, support FROM fi
 UNION ALL
 SELECT [i, j], 2, support FROM pair_support, total WHERE support * 50 >= total.n"""
 
+PCY_OCCURRENCE_REPORT_SQL = f"""WITH {BASKET_SETS_CTE}, often AS (
+  SELECT item, occurrences FROM ({BASKET_ITEM_OCCURRENCES_SQL}), total WHERE occurrences * 50 >= total.n
+)
+SELECT 'frequent' AS kind, [item] AS items, 1 AS size, occurrences AS n FROM often
+UNION ALL
+SELECT 'frequent', [i, j], 2, support FROM pair_support, total WHERE support * 50 >= total.n
+UNION ALL
+SELECT 'pruned', [a.item, b.item], 2, coalesce(p.support, 0)
+FROM often a JOIN often b ON a.item < b.item LEFT JOIN pair_support p ON p.i = a.item AND p.j = b.item
+WHERE ((11 * a.item + 29 * b.item) % 1009 + 1009) % 1009 NOT IN (SELECT bucket FROM fb)"""
+
 ITEMSET_SUPPORT_SQL = f"""WITH {BASKET_SETS_CTE}, cands AS (
   SELECT DISTINCT items FROM sets WHERE len(items) BETWEEN 2 AND 4
 )
@@ -307,6 +345,15 @@ SELECT items, CAST(len(items) AS INTEGER) AS size, support FROM lv"""
 APRIORI_ITEMSETS_SQL = _apriori_sql(1, 50)
 SON_REPORT_SQL = _apriori_sql(1, 100)
 
+SON_REPORT_BY_CHUNKS_SQL = f"""WITH frequent AS ({SON_REPORT_SQL}), own AS (
+  SELECT chunks, ((basket_id % chunks) + chunks) % chunks AS chunk, coalesce(items, []::BIGINT[]) AS held
+  FROM baskets, (SELECT unnest([1, 2, 3]) AS chunks)
+), sizes AS (SELECT chunks, chunk, count(*) AS n_chunk FROM own GROUP BY ALL), counts AS (
+  SELECT chunks, chunk, items, size, support, count(*) AS n FROM own JOIN frequent ON list_has_all(held, items) GROUP BY ALL
+), total AS (SELECT count(*) AS n_all, greatest(1, count(*) // 100) AS least FROM baskets)
+SELECT chunks, items, size, support, CAST(count(*) AS INTEGER) AS candidate_in
+FROM counts JOIN sizes USING (chunks, chunk), total WHERE n * n_all >= least * n_chunk GROUP BY ALL"""
+
 _RULES_CTE = f"""frequent AS ({SON_REPORT_SQL}), parts AS (
   SELECT items, support, unnest(items) AS consequent FROM frequent WHERE size > 1
 ), rules AS (

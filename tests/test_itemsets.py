@@ -25,6 +25,7 @@ CASES = [
     ("apriori_itemsets", B.APRIORI_ITEMSETS_SQL),
     ("son_candidates_report", B.SON_CANDIDATES_SQL),
     ("son_report", B.SON_REPORT_SQL),
+    ("pcy_occurrence_report", B.PCY_OCCURRENCE_REPORT_SQL),
 ]
 
 
@@ -38,6 +39,11 @@ def test_basket_reports_on_odd_rows(spark, odd, name, sql):
     assert_matches_sql(getattr(B, name)(spark, odd), odd, sql)
 
 
+def test_chunk_counts_match_sql_small(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    assert_matches_sql(B.son_report_by_chunks(spark, d), d, B.SON_REPORT_BY_CHUNKS_SQL)
+
+
 def test_pair_hash_matches_sql_small(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     assert_matches_sql(B.pcy_pair_hash(spark, d), d, B.PCY_PAIR_HASH_SQL)
@@ -48,6 +54,19 @@ def _small(spark):
     return item_sets(spark.createDataFrame(rows, "basket_id bigint, items array<bigint>"), keep=("basket_id",))
 
 
+def test_jobs_write_their_text_files(spark, scratch):
+    path = os.path.join(scratch, "baskets.txt")
+    with open(path, "w") as f:
+        f.write("1,2,3\n1,2\n1,3\n2,3,4,4,4\n1,2,4")
+    B.run_pcy(spark, path, 1, 1, 5, 3, f"{scratch}/pcy", occurrences=True)
+    assert read_parts(f"{scratch}/pcy/frequent_itemsets") == ["1", "2", "3", "4", "(1,2)"]
+    assert read_parts(f"{scratch}/pcy/pruned_pairs") == ["(1,3)", "(2,4)", "(3,4)"]
+    B.run_son(spark, path, 0.6, f"{scratch}/son", chunks=3)
+    assert read_parts(f"{scratch}/son") == ["1", "2", "3", "(1,2)"]
+    with pytest.raises(ValueError, match="not 0"):
+        B.run_son(spark, path, 0.6, f"{scratch}/none", chunks=0)
+
+
 def test_pcy_hand_case(spark):
     pcy = PCY(_small(spark).select("items"), 1, 1, 5, 0.4)
     assert sorted(tuple(r) for r in pcy.bucket_counts().collect()) == [(0, 3), (1, 2), (2, 1), (3, 3), (4, 2)]
