@@ -140,6 +140,16 @@ def test_count_itemsets_of_all_sizes(spark, tree_limit):
     assert got == {c: (len(c), sum(set(c) <= set(b) for b in baskets)) for c in wanted}
 
 
+def test_itemsets_beyond_one_tree_are_counted_without_enumerating_subsets(spark, monkeypatch):
+    baskets = [[i % 7, 7 + i % 5, 12 + i % 3] for i in range(200)]
+    wanted = [[a, b] for a in range(7) for b in range(7, 12)] + [[0, 7, 12], [3]]
+    sets = spark.createDataFrame([(b,) for b in baskets], "items array<bigint>")
+    monkeypatch.setattr("sparkmine.operators.itemsets.count_candidates", None)
+    got = count_itemsets(sets, spark.createDataFrame([(w,) for w in wanted], "items array<bigint>"), tree_limit=10)
+    want = {tuple(w): sum(set(w) <= set(b) for b in baskets) for w in wanted}
+    assert {tuple(r["items"]): r["support"] for r in got.collect()} == want
+
+
 def test_larger_candidates_need_all_their_subsets():
     assert larger_candidates([(1, 2), (1, 3), (2, 3), (2, 4)], 10) == [(1, 2, 3)]
     assert larger_candidates([(i,) for i in range(10)], 44) is None
