@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators.components import connected_components, join_minimums
 from sparkmine.operators.graph import HITS, PageRank
-from sparkmine.operators.spectral import bisect, fiedler_vector, spectral_communities
+from sparkmine.operators.spectral import _GraphBlocks, bisect, fiedler_vector, spectral_communities
 from sparkmine.plans import friends as FR
 from sparkmine.plans import links as L
 from sparkmine.session import materialize
@@ -94,6 +94,14 @@ def test_fiedler_vector_with_a_hub_and_a_small_gap(spark):
     assert np.abs(np.array([found[n] for n in ids]) - want).max() < 1e-6
 
 
+def test_edges_of_a_hub_spread_over_the_blocks_of_its_neighbours(spark):
+    pairs = [(0, i) for i in range(1, 2001)] + [(i, i + 1) for i in range(1, 2000)]
+    graph = _GraphBlocks(spark.range(2001).selectExpr("id AS node"), _edges(spark, pairs), 2, slice_edges=500)
+    held = graph.edges.map(lambda item: len(item[1][0])).collect()
+    graph.close()
+    assert sum(held) == 2 * len(pairs) and max(held) < 2 * sum(held) / graph.parts + 1
+
+
 def test_pagerank_job_takes_text_ids(spark, scratch):
     path = os.path.join(scratch, "edges.txt")
     with open(path, "w") as f:
