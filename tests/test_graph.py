@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators.components import connected_components, join_minimums
 from sparkmine.operators.graph import HITS, PageRank
+from sparkmine.operators import spectral
 from sparkmine.operators.spectral import _GraphBlocks, bisect, fiedler_vector, spectral_communities
 from sparkmine.plans import friends as FR
 from sparkmine.plans import links as L
@@ -94,8 +95,32 @@ def test_fiedler_vector_with_a_hub_and_a_small_gap(spark):
     assert np.abs(np.array([found[n] for n in ids]) - want).max() < 1e-6
 
 
-def test_edges_of_a_hub_spread_over_the_blocks_of_its_neighbours(spark):
+def test_fiedler_vector_takes_few_steps_from_any_start():
+    # Three groups of 300 nodes, dense inside and thinly linked, with a few popular nodes and a path through all.
+    rng = np.random.default_rng(3)
+    group = np.repeat([0, 1, 2], 300)
+    popular = rng.pareto(2.5, 900) + 0.5
+    linked = np.triu(rng.random((900, 900)) < np.where(group[:, None] == group, 0.08, 0.0004) * np.outer(popular, popular), 1)
+    linked |= np.eye(900, k=1, dtype=bool)
+    adjacency = (linked | linked.T).astype(float)
+    degree = adjacency.sum(axis=1)
+    laplacian = np.diag(degree) - adjacency
+    for _ in range(40):
+        v = np.column_stack([np.ones(900), rng.random((900, 3)) - 0.5])
+        av = laplacian @ v
+        for steps in range(1, 60):
+            gb, ga = v.T @ v, v.T @ av
+            theta, c = spectral._rayleigh_ritz(gb, (ga + ga.T) / 2, 4)
+            s, a_s, w = spectral._next_vectors(4, theta, c, gb)(degree, v, av)
+            if np.linalg.norm(a_s[:, 1] - theta[1] * s[:, 1]) <= spectral.RESIDUAL_TOL:
+                break
+            v, av = np.hstack([s, w]), np.hstack([a_s, laplacian @ w])
+        assert steps <= 30
+
+
+def test_edges_of_a_hub_spread_over_the_blocks_of_its_neighbours(spark, monkeypatch):
     pairs = [(0, i) for i in range(1, 2001)] + [(i, i + 1) for i in range(1, 2000)]
+    monkeypatch.setattr(spectral, "BLOCK_EDGES", 2 * len(pairs) // 6)  # eight blocks
     graph = _GraphBlocks(spark.range(2001).selectExpr("id AS node"), _edges(spark, pairs), 2, slice_edges=500)
     held = graph.edges.map(lambda item: len(item[1][0])).collect()
     graph.close()
