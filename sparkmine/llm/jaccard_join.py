@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm.words import byte_slices, run_hashes, shingle_set, word_hashes
 from sparkmine.operators.components import connected_components
-from sparkmine.session import materialize
+from sparkmine.session import materialize, stored
 
 WIDTH = 5
 PERCENT = 80
@@ -150,14 +150,14 @@ def near_duplicate_groups(
     Equal texts always link. Null keys never stand for a group; ``group_id`` names
     each group whatever its keys, and is null for a text without words.
     """
-    sets = materialize(_prefixes(docs, key, text, width, percent))
+    sets = stored(_prefixes(docs, key, text, width, percent), "shingle-sets")
     filled = sets.where("n > 0")
     members = materialize(filled.groupBy("sid").agg(F.min("gid").alias("gid"), F.min("key").alias("first_key")))
     groups = members.groupBy("gid").agg(F.min("sid").alias("head"), F.max("sid").alias("tail"))
 
     places = filled.select("gid", "n", F.posexplode("prefix").alias("pos", "shingle"))
     met = places.groupBy("shingle").agg(F.min("gid").alias("low"), F.max("gid").alias("high")).where("low < high")
-    shared = materialize(places.join(few_broadcast(materialize(met.select("shingle"))), "shingle").distinct())
+    shared = stored(places.join(few_broadcast(materialize(met.select("shingle"))), "shingle").distinct(), "shared-shingles")
     centre = shared.groupBy("shingle").agg(F.min(F.struct("pos", "gid", "n")).alias("c")).select("shingle", "c.*")
     star = (
         centre.alias("x").join(shared.alias("y"), "shingle")
@@ -180,7 +180,7 @@ def near_duplicate_groups(
     spread = placed.groupBy("gid").agg(F.min("part").alias("low"), F.max("part").alias("high"))
     here = shared.join(spread, "gid")
     open_ones = here.groupBy("shingle").agg(F.min("low").alias("l"), F.max("high").alias("h")).where("l < h").select("shingle")
-    here = materialize(here.join(open_ones, "shingle"))
+    here = stored(here.join(open_ones, "shingle"), "open-shingles")
     apart = (F.col("x.low") != F.col("y.low")) | (F.col("x.high") != F.col("y.high")) | (F.col("x.low") != F.col("x.high"))
     crossing = (
         here.alias("x").join(here.alias("y"), "shingle")

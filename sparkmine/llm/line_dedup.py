@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm.jaccard_join import few_broadcast, shingle_counter, shingle_frequencies
 from sparkmine.llm.words import byte_slices, mix, run_hashes, shingle_set, words_by_line
-from sparkmine.session import materialize, scratch_path
+from sparkmine.session import materialize, stored
 
 WIDTH = 5
 PERCENT = 80
@@ -89,13 +89,6 @@ def _lines(docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     return rows.mapInArrow(run, f"key {kind}, content long, line int, id long, n int, prefix array<long>")
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written column by column, which takes less room than a checkpoint of its rows."""
-    path = scratch_path(table.sparkSession, name)
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
 def _may_match(percent: int):
     """Length filter and positional filter for lines x and y that share a token at places ``pos``."""
     n, m = F.col("x.n"), F.col("y.n")
@@ -105,14 +98,14 @@ def _may_match(percent: int):
 
 def _matches(pairs: DataFrame, known: DataFrame, docs: DataFrame, key: str, text: str, percent: int) -> DataFrame:
     """The ids of the late lines of those (early, late) pairs whose token sets are similar enough."""
-    pairs = materialize(pairs)
+    pairs = stored(pairs, "line-pairs")
     needed = pairs.select(F.col("early").alias("id")).union(pairs.select(F.col("late").alias("id"))).distinct()
     needed = few_broadcast(materialize(known.join(needed, "id", "left_semi").select("id", "first")))
     lines = docs.select(
         F.col(key).alias("key"), F.xxhash64(text).alias("content"), F.posexplode(F.split(text, "\n")).alias("line", "said")
     )
     here = (F.col("content") == F.col("first.content")) & (F.col("line") == F.col("first.line")) & F.col("key").eqNullSafe(F.col("first.key"))
-    said = materialize(lines.join(needed, here).select("id", "said").dropDuplicates(["id"]))
+    said = stored(lines.join(needed, here).select("id", "said").dropDuplicates(["id"]), "compared-lines")
     both = pairs.join(said.select(F.col("id").alias("late"), F.col("said").alias("of_late")), "late").join(
         said.select(F.col("id").alias("early"), F.col("said").alias("of_early")), "early"
     )
@@ -137,13 +130,13 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     Lines are ordered by key and place. ``content`` is the xxhash64 of the whole text.
     """
-    lines = _stored(_lines(docs, key, text, percent), "lines")
+    lines = stored(_lines(docs, key, text, percent), "lines")
     # One row per different line: where it comes first, and how often it is used.
     known = lines.groupBy("id").agg(F.min(F.struct("key", "content", "line", "n", "prefix")).alias("of"), F.count("*").alias("uses"))
-    known = _stored(known.select("id", F.struct("of.key", "of.content", "of.line").alias("first"), "of.n", "of.prefix", "uses"), "different-lines")
+    known = stored(known.select("id", F.struct("of.key", "of.content", "of.line").alias("first"), "of.n", "of.prefix", "uses"), "different-lines")
     met = known.select(F.explode("prefix").alias("token")).groupBy("token").count().where("count > 1").select("token")
     places = known.select("id", "first", "n", "uses", F.posexplode("prefix").alias("pos", "token"))
-    shared = _stored(places.join(few_broadcast(materialize(met)), "token"), "shared-tokens")
+    shared = stored(places.join(few_broadcast(materialize(met)), "token"), "shared-tokens")
 
     # The earliest and the most used line of each token settle most others; only what is left meets all earlier lines.
     place = ["first", "id", "n", "pos"]
